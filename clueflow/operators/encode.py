@@ -101,16 +101,22 @@ def vocabulary_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def with_nan_token(vocab: dict[str, list[str]], nulls: dict[str, bool]) -> dict[str, list[str]]:
+    """Vocabularies where a column with nulls also holds the string 'nan', in byte order."""
+    return {
+        c: sorted(set(v) | ({"nan"} if nulls[c] else set()), key=lambda s: s.encode("utf-8")) for c, v in vocab.items()
+    }
+
+
 def code_expr(vocab: Sequence[str], c: str, null_code: str = "last") -> Column:
     """Code of column ``c`` given its sorted vocabulary.
 
-    ``null_code='last'``: nulls take len(vocab). ``null_code='nan'``: nulls are ranked as the
-    string 'nan' among the values.
+    ``null_code='last'``: nulls take len(vocab). ``null_code='nan'``: nulls take the code of the
+    string 'nan', which the vocabulary must then contain (see ``with_nan_token``).
     """
     if null_code == "nan":
-        full = sorted(set(vocab) | {"nan"}, key=lambda s: s.encode("utf-8"))
-        codes = {v: i for i, v in enumerate(full)}
-        return F.coalesce(lookup(codes, F.col(c)), F.lit(codes["nan"])).cast("int")
+        codes = {v: i for i, v in enumerate(vocab)}
+        return F.coalesce(lookup(codes, F.col(c)), F.lit(codes.get("nan"))).cast("int")
     codes = {v: i for i, v in enumerate(vocab)}
     return F.coalesce(lookup(codes, F.col(c)), F.lit(len(vocab))).cast("int")
 
