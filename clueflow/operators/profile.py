@@ -189,31 +189,27 @@ def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200, reach:
 def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both values are present.
 
-    One aggregate computes the co-moments of every unordered pair (central-moment merges, no
-    catastrophic cancellation). Null when fewer than two rows or either side is constant there;
-    never an error.
+    One aggregate computes the co-moments of every unordered pair with central-moment merges (no
+    catastrophic cancellation). Those merges keep the sum of squares of an all-equal column at
+    exactly 0, which marks it constant. Null when fewer than two rows or either side is constant
+    there; never an error.
     """
     aggs = []
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    clean = {c: clean_double(c) for c in cols}
     for k, (a, b) in enumerate(pairs):
-        x, y = clean_double(a), clean_double(b)
-        both = x.isNotNull() & y.isNotNull()
-        xx, yy = F.when(both, x), F.when(both, y)
+        x, y = clean[a], clean[b]
         aggs += [
-            F.count_if(both).alias(f"n{k}"),
-            F.regr_sxx(yy, xx).alias(f"sxx{k}"),
-            F.regr_syy(yy, xx).alias(f"syy{k}"),
-            F.regr_sxy(yy, xx).alias(f"sxy{k}"),
-            F.min(xx).alias(f"xl{k}"),
-            F.max(xx).alias(f"xh{k}"),
-            F.min(yy).alias(f"yl{k}"),
-            F.max(yy).alias(f"yh{k}"),
+            F.regr_count(y, x).alias(f"n{k}"),
+            F.regr_sxx(y, x).alias(f"sxx{k}"),
+            F.regr_syy(y, x).alias(f"syy{k}"),
+            F.regr_sxy(y, x).alias(f"sxy{k}"),
         ]
     stats = df.agg(*aggs)
     items = []
     for k, (a, b) in enumerate(pairs):
         n = F.col(f"n{k}")
-        defined = (n >= 2) & (F.col(f"xl{k}") < F.col(f"xh{k}")) & (F.col(f"yl{k}") < F.col(f"yh{k}"))
+        defined = (n >= 2) & (F.col(f"sxx{k}") > 0) & (F.col(f"syy{k}") > 0)
         corr = F.when(defined, F.col(f"sxy{k}") / F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}")))
         corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
         items.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), n.cast("long").alias("n"), corr.alias("corr")))

@@ -63,7 +63,20 @@ def parse_event_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.size(F.array_distinct("header")) == F.size("header")
     )
     record = F.when(same_width & usable_header, F.map_from_arrays(F.col("header"), F.col("fields")))
-    bound = bound.withColumn("rec", record)
+    # A generator boundary evaluates the split and the record once per line; without it the
+    # optimizer may inline them into each of the ~40 expressions that read them.
+    bound = bound.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    "file_name", "line_no", "line", "header", "fields",
+                    same_width.alias("same_width"), usable_header.alias("usable_header"),
+                    well_quoted.alias("well_quoted"), record.alias("rec"),
+                )
+            )
+        )
+    )
+    same_width, usable_header, well_quoted = F.col("same_width"), F.col("usable_header"), F.col("well_quoted")
 
     def field(name: str) -> Column:
         return F.try_element_at(F.col("rec"), F.lit(name))
