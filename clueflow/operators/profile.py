@@ -189,33 +189,39 @@ def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200, reach:
 def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both values are present.
 
-    One aggregate computes the co-moments of every unordered pair with central-moment merges (no
-    catastrophic cancellation). Those merges keep the sum of squares of an all-equal column at
-    exactly 0, which marks it constant. Null when fewer than two rows or either side is constant
-    there; never an error.
+    Each row emits one (pair, x, y) record per pair it has both values of, in the same stage as the
+    partial aggregate, so only per-task co-moments of at most len(cols)^2 / 2 pairs are shuffled.
+    The co-moments merge as central moments (no catastrophic cancellation), and those merges keep
+    the sum of squares of an all-equal column at exactly 0, which marks it constant. The result is
+    null when fewer than two rows or either side is constant there; never an error.
     """
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     clean = {c: clean_double(c) for c in cols}
-    for k, (a, b) in enumerate(pairs):
-        x, y = clean[a], clean[b]
-        aggs += [
-            F.regr_count(y, x).alias(f"n{k}"),
-            F.regr_sxx(y, x).alias(f"sxx{k}"),
-            F.regr_syy(y, x).alias(f"syy{k}"),
-            F.regr_sxy(y, x).alias(f"sxy{k}"),
-        ]
-    stats = df.agg(*aggs)
-    items = []
-    for k, (a, b) in enumerate(pairs):
-        n = F.col(f"n{k}")
-        defined = (n >= 2) & (F.col(f"sxx{k}") > 0) & (F.col(f"syy{k}") > 0)
-        corr = F.when(defined, F.col(f"sxy{k}") / F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}")))
-        corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
-        items.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), n.cast("long").alias("n"), corr.alias("corr")))
-        if a != b:
-            items.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), n.cast("long").alias("n"), corr.alias("corr")))
-    return stats.select(F.inline(F.array(*items)))
+    records = F.array(
+        *[F.struct(F.lit(k).alias("k"), clean[a].alias("x"), clean[b].alias("y")) for k, (a, b) in enumerate(pairs)]
+    )
+    present = F.filter(records, lambda r: r["x"].isNotNull() & r["y"].isNotNull())
+    stats = (
+        df.select(F.inline(present))
+        .groupBy("k")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"),
+            F.regr_sxy("y", "x").alias("sxy"),
+        )
+    )
+    names = df.sparkSession.createDataFrame(
+        [(k, a, b) for k, (a, b) in enumerate(pairs)] + [(k, b, a) for k, (a, b) in enumerate(pairs) if a != b],
+        "k int, col_a string, col_b string",
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(defined, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
+    # ``names`` lists the len(cols)^2 ordered pairs; ``stats`` has at most one row per pair.
+    return F.broadcast(names).join(stats, on="k", how="left").select(
+        "col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), corr.alias("corr")
+    )
 
 
 def grid_counts_2d(df: DataFrame, x: str, y: str, bins: int = 30) -> DataFrame:
