@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clueflow.schema import EVENT_KEY
+from clueflow.schema import CATEGORICAL, EVENT_KEY, NUMERIC
+
+# Columns the segment recipes read.
+RECIPE_COLUMNS = ("session_id", "event_index", "level_group", *CATEGORICAL, *NUMERIC)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,15 +21,20 @@ def game_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_events")
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
+def distinct_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop collector retries.
 
-    Rows with equal (session_id, event_index) are exact copies, so deduplicating on the key equals a
-    full-row ``distinct`` while hashing two longs instead of every column. Hashing on the pair also
-    spreads one huge session over all partitions.
+    Rows with equal (session_id, event_index) are exact copies. With ``columns`` (the key is added
+    when missing) the projection is deduplicated with a hash ``distinct``: only those columns are read,
+    copies collapse in the map-side partial aggregate, and hashing the whole projected row spreads
+    one huge session over all partitions. Without ``columns`` every column is kept and rows are
+    deduplicated on the key.
     """
+    if columns is not None:
+        missing = [k for k in EVENT_KEY if k not in columns]
+        return events.select(*missing, *columns).distinct()
     return events.dropDuplicates(list(EVENT_KEY))
 
 
-def distinct_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_events(game_events(spark, data_dir))
+def distinct_game_events(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return distinct_events(game_events(spark, data_dir), columns)
