@@ -157,14 +157,12 @@ def blend_units(wb: Column, ws: Column) -> Column:
 
 
 def weighting_grid() -> Column:
-    """The 1,050 weightings: w_boosted = a/20 (a < 20), w_svm = b/100 while w_boosted + w_svm < 1."""
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(19)),
-            lambda a: F.transform(
-                F.sequence(F.lit(0), F.lit(99) - a * 5), lambda b: F.struct((a * 5).alias("wb"), b.alias("ws"))
-            ),
-        )
+    """The 1,050 weightings: w_boosted = a/20 (a < 20), w_svm = b/100 while w_boosted + w_svm < 1.
+
+    A literal array, so it is built once for the plan rather than per row.
+    """
+    return F.array(
+        *[F.struct(F.lit(a * 5).alias("wb"), F.lit(b).alias("ws")) for a in range(20) for b in range(100 - a * 5)]
     )
 
 
