@@ -58,16 +58,6 @@ def hover_rows(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_name").isin(*HOVER_EVENTS))
 
 
-def hover_statistics(events: DataFrame) -> dict:
-    hovers = hover_rows(events).select("hover_duration")
-    row = hovers.agg(
-        F.count(F.lit(1)).alias("rows"), F.count(clean_double("hover_duration")).alias("n"),
-        F.avg(clean_double("hover_duration")).alias("mean"),
-    ).first()
-    median = exact_quantiles(hovers, ["hover_duration"], [0.5], counts={"hover_duration": row["n"]})["hover_duration"][0]
-    return {"hover_rows": row["rows"], "n": row["n"], "mean": row["mean"], "median": median}
-
-
 def hover_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hover rows, hover durations present, and their mean and interpolated median."""
     events = game_events(spark, data_dir)
@@ -284,3 +274,41 @@ def profile_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+LATENESS_BUCKETS = (("on_time", 0.0, 2.0), ("hours", 2.0, 24.0), ("days", 24.0, None))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the collector delivers events, per level group: distinct events whose receipt lags
+    their event time by under 2 hours ('on_time'), 2 to 24 hours ('hours') or a day or more ('days'),
+    with each bucket's share of the group and its largest lag in hours.
+
+    The event time is the session start, the yyMMddHH prefix of session_id, plus elapsed_time; the
+    start is known to the hour, so lags can read up to an hour long. Computed from calendar fields
+    and epoch microseconds, so the session time zone does not matter. This sizes the lateness a
+    streaming job must absorb (the stream jobs keep every late row).
+    """
+    events = distinct_game_events(spark, data_dir, ["level_group", "elapsed_time", "received_at"])
+    digits = F.col("session_id").cast("string")
+    day = F.unix_date(
+        F.make_date(
+            F.lit(2000) + F.substring(digits, 1, 2).cast("int"),
+            F.substring(digits, 3, 2).cast("int"),
+            F.substring(digits, 5, 2).cast("int"),
+        )
+    ).cast("long")
+    start_ms = (day * 24 + F.substring(digits, 7, 2).cast("long")) * 3_600_000
+    lag_h = (F.unix_micros("received_at") / 1000 - (start_ms + F.col("elapsed_time"))) / 3_600_000.0
+    bucket = F.when(lag_h < LATENESS_BUCKETS[1][1], F.lit("on_time")).when(
+        lag_h < LATENESS_BUCKETS[2][1], F.lit("hours")
+    ).otherwise(F.lit("days"))
+    counts = events.groupBy("level_group", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("events"), F.max(lag_h).alias("max_lag_hours")
+    )
+    by_group = Window.partitionBy("level_group")
+    return counts.select(
+        "level_group", "bucket", "events",
+        (F.col("events") / F.sum("events").over(by_group)).alias("share"),
+        "max_lag_hours",
+    )
