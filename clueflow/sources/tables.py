@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clueflow.schema import CATEGORICAL, EVENT_KEY, NUMERIC
+from clueflow.session import checkpoint_root
 
 # Columns the segment recipes read.
 RECIPE_COLUMNS = ("session_id", "event_index", "level_group", *CATEGORICAL, *NUMERIC)
@@ -38,3 +39,14 @@ def distinct_events(events: DataFrame, columns: Sequence[str] | None = None) ->
 
 def distinct_game_events(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     return distinct_events(game_events(spark, data_dir), columns)
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For jobs that scan the same deduplicated events several times (fits, then features): each later
+    pass reads the checkpoint instead of repeating the deduplication shuffle, and a lost executor
+    recovers from the files rather than from the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
