@@ -122,3 +122,19 @@ def softmax_positive(logits: str | Column) -> Column:
 
 def struct_array(items: Sequence[Column]) -> Column:
     return F.array(*items)
+
+
+def session_start_ms(session_id: str | Column = "session_id") -> Column:
+    """Epoch milliseconds of a session's start hour, read from the ``yyMMddHH`` prefix of its id.
+
+    Built from calendar fields, so the session time zone does not matter.
+    """
+    digits = col_(session_id).cast("string")
+    day = F.unix_date(
+        F.make_date(
+            F.lit(2000) + F.substring(digits, 1, 2).cast("int"),
+            F.substring(digits, 3, 2).cast("int"),
+            F.substring(digits, 5, 2).cast("int"),
+        )
+    ).cast("long")
+    return (day * 24 + F.substring(digits, 7, 2).cast("long")) * 3_600_000

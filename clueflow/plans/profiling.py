@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clueflow.functions.columns import clean_double
+from clueflow.functions.columns import clean_double, session_start_ms
 from clueflow.operators import encode, profile
+from clueflow.operators.enrich import with_previous
 from clueflow.operators.labels import routing_from_cuts
 from clueflow.operators.quantiles import exact_quantiles
 from clueflow.plans.labels import clean_labels
 from clueflow.schema import CATEGORICAL, FLAGS, HOVER_EVENTS, NUMERIC
-from clueflow.sources.tables import distinct_game_events, game_events
+from clueflow.sources.tables import distinct_game_events, game_events, reusable
 
 CORRELATION_COLUMNS = NUMERIC + FLAGS
 HOVER_EDGE_STEP = 1000
@@ -290,15 +291,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     streaming job must absorb (the stream jobs keep every late row).
     """
     events = distinct_game_events(spark, data_dir, ["level_group", "elapsed_time", "received_at"])
-    digits = F.col("session_id").cast("string")
-    day = F.unix_date(
-        F.make_date(
-            F.lit(2000) + F.substring(digits, 1, 2).cast("int"),
-            F.substring(digits, 3, 2).cast("int"),
-            F.substring(digits, 5, 2).cast("int"),
-        )
-    ).cast("long")
-    start_ms = (day * 24 + F.substring(digits, 7, 2).cast("long")) * 3_600_000
+    start_ms = session_start_ms()
     lag_h = (F.unix_micros("received_at") / 1000 - (start_ms + F.col("elapsed_time"))) / 3_600_000.0
     bucket = F.when(lag_h < LATENESS_BUCKETS[1][1], F.lit("on_time")).when(
         lag_h < LATENESS_BUCKETS[2][1], F.lit("hours")
@@ -312,3 +305,79 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("events") / F.sum("events").over(by_group)).alias("share"),
         "max_lag_hours",
     )
+
+
+HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
+
+
+def session_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the idle gaps between consecutive distinct events (by event_index): how many
+    steps of elapsed_time go backwards, how many pause over an hour, how many resume on a later
+    UTC day than the previous event, the largest step and the summed time of the hour-long pauses,
+    plus the session's elapsed span. These are the gaps the elapsed-time caps of the features absorb.
+
+    The previous event comes from the bucketed ``with_previous`` window, so a session holding a
+    large share of all rows is spread over many tasks; the per-session sums are partial aggregates.
+    """
+    events = distinct_game_events(spark, data_dir, ["elapsed_time"])
+    stepped = with_previous(events, "elapsed_time", output="_prev")
+    step = F.col("elapsed_time") - F.col("_prev")
+    start = session_start_ms()
+    day = F.floor((start + F.col("elapsed_time")) / F.lit(DAY_MS))
+    prev_day = F.floor((start + F.col("_prev")) / F.lit(DAY_MS))
+    return stepped.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(step < 0).alias("negative_steps"),
+        F.count_if(step > HOUR_MS).alias("hour_gaps"),
+        F.count_if(day > prev_day).alias("next_day_resumes"),
+        F.max(step).alias("largest_step_ms"),
+        F.coalesce(F.sum(F.when(step > HOUR_MS, step)), F.lit(0).cast("long")).alias("hour_gap_ms"),
+        (F.max("elapsed_time") - F.min("elapsed_time")).alias("span_ms"),
+    )
+
+
+def kiosk_session_report(
+    spark: SparkSession, data_dir: str, factor: float = 10.0, span_days: float = 7.0
+) -> DataFrame:
+    """Sessions far above the rest: more than ``factor`` times the median session's distinct
+    events, or an elapsed span over ``span_days`` days (longer than any play resumed the next day).
+
+    Each reported session comes with its share of all distinct events, its ratio to the median,
+    its span in hours, the levels and level groups it visits and its first and last receipt, so
+    the hot-key handling of the other jobs can be sized against the real data. The median is exact
+    (interpolated) over the per-session counts, which are small next to the events.
+    """
+    events = distinct_game_events(spark, data_dir, ["elapsed_time", "level", "level_group", "received_at"])
+    sessions = reusable(
+        events.groupBy("session_id").agg(
+            F.count(F.lit(1)).alias("events"),
+            ((F.max("elapsed_time") - F.min("elapsed_time")) / F.lit(float(HOUR_MS))).alias("span_hours"),
+            F.count_distinct("level").alias("levels"),
+            F.count_distinct("level_group").alias("level_groups"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+    )
+    median = exact_quantiles(sessions, ["events"], [0.5])["events"][0]
+    total = sessions.agg(F.sum("events")).first()[0]
+    if median is None:
+        return sessions.where(F.lit(False)).select(
+            "session_id", "events",
+            F.lit(None).cast("double").alias("share_of_events"),
+            F.lit(None).cast("double").alias("events_vs_median"),
+            "span_hours", "levels", "level_groups", "first_received", "last_received",
+            F.lit(None).cast("string").alias("reason"),
+        )
+    by_count = F.col("events") > F.lit(factor * median)
+    by_span = F.col("span_hours") > F.lit(span_days * 24.0)
+    reason = F.when(by_count & by_span, F.lit("events and span")).when(by_count, F.lit("events")).otherwise(
+        F.lit("span")
+    )
+    return sessions.where(by_count | by_span).select(
+        "session_id", "events",
+        (F.col("events") / F.lit(float(total))).alias("share_of_events"),
+        (F.col("events") / F.lit(float(median))).alias("events_vs_median"),
+        "span_hours", "levels", "level_groups", "first_received", "last_received",
+        reason.alias("reason"),
+    )

@@ -32,6 +32,9 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        # DuckDB returns zone-aware instants, Spark naive ones in the session zone (UTC in the tests).
+        return v.tz_convert("UTC").tz_localize(None)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
