@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -44,3 +47,26 @@ def test_with_previous_carries_session_statistics(spark):
     for r in got.select("session_id", "n").collect():
         assert r["n"] == counts[r["session_id"]]
     assert got.count() == df.count()
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    sessions=st.lists(
+        st.lists(st.tuples(st.integers(0, 40), st.one_of(st.none(), st.integers(-10**6, 10**9))), max_size=30),
+        min_size=1, max_size=4,
+    ),
+    bucket_rows=st.integers(1, 9),
+)
+def test_with_previous_property(spark, sessions, bucket_rows):
+    rows, seen = [], set()
+    for sid, events in enumerate(sessions):
+        for idx, value in events:
+            if (sid, idx) not in seen:  # (session, index) is a key, as after deduplication
+                seen.add((sid, idx))
+                rows.append((sid, idx, value))
+    df = spark.createDataFrame(rows, "session_id long, event_index long, elapsed_time long")
+    plain = Window.partitionBy("session_id").orderBy("event_index")
+    cols = ["session_id", "event_index", "elapsed_time", "_prev"]
+    expected = sorted(tuple(r) for r in df.withColumn("_prev", F.lag("elapsed_time").over(plain)).select(cols).collect())
+    got = sorted(tuple(r) for r in with_previous(df, "elapsed_time", bucket_rows=bucket_rows).select(cols).collect())
+    assert got == expected
