@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clueflow.sources.tables import reusable
 
+ROWS_PER_PART = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Columns ``node`` and ``component`` (its smallest node) for the edges ``a``-``b``.
@@ -21,9 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     loops = nodes.select(F.col("a").alias("node")).union(nodes.select(F.col("b").alias("node"))).distinct()
     links = reusable(nodes.where("a <> b").distinct())
+    # Few links in many partitions would cost more files than data in every step.
+    parts = 1 + links.count() // ROWS_PER_PART
+    links = links.coalesce(parts)
     before = None
     while True:
-        links = reusable(_small_star(_large_star(links)))
+        links = reusable(_small_star(_large_star(links)).coalesce(parts))
         state = links.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("long"))).first()
         if state == before:
             break
@@ -35,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ WEIGHTS = (3.0, 1.0, 2.0)
 BUDGET = 1.5
 MOST_COPIES = 2
 SALTS = 256
+ROWS_PER_PART = 500_000
 TOLERANCE = 1e-6
 NEWTON_STEPS = 60
 TILT_END = 50.0
@@ -126,9 +127,11 @@ def document_copies(sizes: DataFrame) -> DataFrame:
     ranks all documents of a common size; equal rows are treated alike. Reruns give the same copies.
     """
     salted = sizes.withColumn("salt", F.pmod("place", F.lit(SALTS)))
-    parts = reusable(salted.groupBy("key", "size", "salt").agg(F.count(F.lit(1)).alias("part_rows")))
-    strata = reusable(parts.groupBy("key", "size").agg(F.sum("part_rows").alias("rows")))
-    targets = reusable(source_targets(strata))
+    # Small tables in many partitions would cost more files than data in every Newton step.
+    tasks = 1 + sizes.count() // ROWS_PER_PART
+    parts = reusable(salted.groupBy("key", "size", "salt").agg(F.count(F.lit(1)).alias("part_rows")).coalesce(tasks))
+    strata = reusable(parts.groupBy("key", "size").agg(F.sum("part_rows").alias("rows")).coalesce(tasks))
+    targets = reusable(source_targets(strata).coalesce(tasks))
     larger = Window.partitionBy("key").orderBy(F.desc("size"))
     whole = F.floor("rate").cast("int")
     due = F.sum(F.col("rows") * (F.col("rate") - whole)).over(larger) + 0.5
