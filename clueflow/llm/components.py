@@ -18,11 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     many edges is never held by one task, and its result is checkpointed. An edge from a node to itself
     keeps a lone node; null ends are left out.
     """
-    nodes = edges.where("a is not null and b is not null").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    )
+    ordered = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    nodes = reusable(edges.where("a is not null and b is not null").select(*ordered).distinct())
     loops = nodes.select(F.col("a").alias("node")).union(nodes.select(F.col("b").alias("node"))).distinct()
-    links = reusable(nodes.where("a <> b").distinct())
+    links = nodes.where("a <> b")
     # Few links in many partitions would cost more files than data in every step.
     parts = 1 + links.count() // ROWS_PER_PART
     links = links.coalesce(parts)
