@@ -66,25 +66,18 @@ def lookup(mapping: Mapping, key: Column, default=None) -> Column:
 def label_key_parts(key: str | Column) -> tuple[Column, Column, Column]:
     """Split an answer key ``<session>_q<n>``: (valid, session_id as bigint, q as int).
 
-    Surrounding spaces and the case of ``q`` are ignored. The session is parsed from its digits
+    Surrounding white space and the case of ``q`` are ignored. The session is parsed from its digits
     with ``try_cast`` straight to bigint, never through a floating type; a number too large for
     bigint, a missing ``_q`` part or a question outside 1-18 makes the key invalid.
     """
-    k = F.trim(col_(key))
-    pattern = r"^([0-9]+)_[qQ]([0-9]+)$"
-    matched = k.rlike(pattern)
-    session = F.expr(f"try_cast(regexp_extract(trim({_sql(key)}), '{pattern}', 1) AS BIGINT)")
-    q = F.expr(f"try_cast(regexp_extract(trim({_sql(key)}), '{pattern}', 2) AS INT)")
+    pattern = r"^[\s]*([0-9]+)_[qQ]([0-9]+)[\s]*$"
+    matched = col_(key).rlike(pattern)
+    session = F.regexp_extract(col_(key), pattern, 1).try_cast("bigint")
+    q = F.regexp_extract(col_(key), pattern, 2).try_cast("int")
     valid = F.coalesce(matched & session.isNotNull() & q.between(1, 18), F.lit(False))
     return valid, session, q
 
 
-def _sql(c: str | Column) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("pass the key column by name")
-
-
 def fixed_decimal_text(c: str | Column, scale: int = 4) -> Column:
     """Plain decimal text with exactly ``scale`` digits after the point, rounded half away from zero.
 

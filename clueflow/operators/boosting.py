@@ -61,6 +61,7 @@ def fit_trees(
     rate: float = 0.02,
     depth: int = 4,
     sample: float = 0.8,
+    columns: float = 1.0,
     monotone: Sequence[int] | None = None,
     bins: int = 32,
     penalty: float = 1.0,
@@ -70,7 +71,7 @@ def fit_trees(
 
     With ``validation`` rows, training ends ``patience`` trees after the least loss and the trees up to there
     are kept. ``monotone`` has one sign per feature: 1 if the score may only rise with it, -1 if only fall,
-    0 for no constraint.
+    0 for no constraint. Each tree sees the share ``sample`` of the rows and ``columns`` of the features.
     """
     rows = np.where(np.isnan(rows), -np.inf, rows).astype(np.float64)
     count, width = rows.shape
@@ -93,12 +94,13 @@ def fit_trees(
     if validation is not None:
         seen = np.where(np.isnan(validation[0]), -np.inf, validation[0])
         ahead = np.full(len(seen), base)
-    columns = np.arange(width) * bins
+    places = np.arange(width) * bins
     for _ in range(max_trees):
         guess = probability(score)
         picked = np.flatnonzero(random.random(count) < sample)
         slope, bend = (truth - guess)[picked], (guess * (1 - guess))[picked]
-        slots = binned[picked] + columns
+        slots = binned[picked] + places
+        offered = random.permutation(width) < max(1, round(columns * width))
         feature, threshold = np.zeros(inner, dtype=np.int64), np.full(inner, np.inf)
         low, high = np.full(inner + leaves, -np.inf), np.full(inner + leaves, np.inf)
         node = np.zeros(len(picked), dtype=np.int64)
@@ -116,7 +118,7 @@ def fit_trees(
             whole = np.clip(all_slope / (all_bend + penalty), *bounds)
             worth = lambda s, b, w: s * w - 0.5 * (b + penalty) * w * w
             gain = worth(left_slope, left_bend, left) + worth(all_slope - left_slope, all_bend - left_bend, right) - worth(all_slope, all_bend, whole)
-            allowed = (left_bend > 0.5) & (all_bend - left_bend > 0.5) & ((right - left) * signs[None, :, None] >= 0)
+            allowed = (left_bend > 0.5) & (all_bend - left_bend > 0.5) & ((right - left) * signs[None, :, None] >= 0) & offered[None, :, None]
             gain = np.where(allowed, gain, -1.0).reshape(size, -1)
             best = gain.argmax(axis=1)
             f, b = np.divmod(best, bins)

@@ -17,8 +17,8 @@ from clueflow.operators.quantiles import approx_quantiles, exact_quantiles, valu
 
 
 def fill_sentinel(df: DataFrame, cols: Sequence[str], value: float = -1.0) -> DataFrame:
-    """Null (and NaN) values of ``cols`` become ``value``."""
-    return df.withColumns({c: F.coalesce(clean_double(c), F.lit(float(value))) for c in cols})
+    """Null values of ``cols`` become ``value``; all others, NaN included, stay."""
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(float(value))) for c in cols})
 
 
 def fit_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:

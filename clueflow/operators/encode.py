@@ -141,7 +141,7 @@ def frequency_columns(df: DataFrame, cols: Sequence[str], suffix: str = "_freq")
     """
     fitted = fit_frequencies(df, cols)
     if fitted is not None:
-        return df.withColumns({f"{c}{suffix}": lookup(fitted[c], F.col(c)) for c in cols})
+        return df.withColumns({f"{c}{suffix}": lookup(fitted[c], F.col(c)).cast("double") for c in cols})
     table = ranked_frequencies(df, cols).select("column_name", "value", "share")
     out = df
     for c in cols:

@@ -1,7 +1,7 @@
 -- Accuracy per model and question at prob > 0.5, plus each model's unweighted mean over questions.
 WITH parsed AS (
-    SELECT regexp_extract(trim(session_id), '^([0-9]+)_[qQ]([0-9]+)$', 1) AS s,
-           regexp_extract(trim(session_id), '^([0-9]+)_[qQ]([0-9]+)$', 2) AS qs, correct
+    SELECT regexp_extract(session_id, '^\s*([0-9]+)_[qQ]([0-9]+)\s*$', 1) AS s,
+           regexp_extract(session_id, '^\s*([0-9]+)_[qQ]([0-9]+)\s*$', 2) AS qs, correct
     FROM question_labels
 ),
 usable AS (

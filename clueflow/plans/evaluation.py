@@ -11,6 +11,7 @@ from clueflow.operators import metrics as M
 from clueflow.plans.labels import clean_labels, clean_scores
 from clueflow.session import work_path
 from clueflow.sources.sinks import append_results_log
+from clueflow.sources.tables import reusable
 
 MODELS = ("boosted", "svm", "neural")
 
@@ -158,10 +159,10 @@ def blend_search(spark: SparkSession, data_dir: str, run_id: str | None = None)
     default run id names the input folder, so reruns over the same data are idempotent."""
     if run_id is None:
         run_id = "blend-" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    results = blend_results(spark, data_dir)
+    results = reusable(blend_results(spark, data_dir))
     log = work_path(spark, "blend_search", fresh=False) + "/results_log"
-    logged = append_results_log(results, log, run_id)
-    return logged.where(F.col("run_id") == run_id).drop("run_id") if "run_id" in logged.columns else logged
+    append_results_log(results, log, run_id)
+    return results
 
 
 def best_blend_rows(spark: SparkSession, data_dir: str) -> DataFrame:

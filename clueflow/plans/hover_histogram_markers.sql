@@ -6,7 +6,7 @@ WITH s AS (
 v AS (SELECT 'mean' AS statistic, mean AS value FROM s UNION ALL SELECT 'median', median FROM s),
 b AS (
     SELECT statistic, value,
-           CASE WHEN value IS NULL THEN NULL WHEN value < 0 THEN -1 ELSE CAST(floor(value / 1000) AS INTEGER) END AS bin
+           CASE WHEN value IS NULL THEN NULL WHEN value < 0 THEN -1 ELSE least(CAST(floor(value / 1000) AS INTEGER), 50) END AS bin
     FROM v
 )
 SELECT statistic, value, bin,

@@ -99,7 +99,7 @@ def hover_histogram_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     items = []
     for name in ("mean", "median"):
         v = F.col(name)
-        b = F.when(v.isNotNull(), F.when(v < 0, F.lit(-1)).otherwise(F.floor(v / HOVER_EDGE_STEP)).cast("int"))
+        b = F.when(v.isNotNull(), F.when(v < 0, F.lit(-1)).otherwise(F.least(F.floor(v / HOVER_EDGE_STEP), F.lit(HOVER_BINS))).cast("int"))
         label = F.when(
             b.between(0, HOVER_BINS - 1),
             F.concat_ws("-", (b * HOVER_EDGE_STEP).cast("string"), ((b + 1) * HOVER_EDGE_STEP).cast("string")),
@@ -178,12 +178,12 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
                 ]
             )
         ),
-    ).where(F.col("n") > 0)
+    )
     y = F.col("correct").cast("double")
     totals = long.groupBy("q", "column_name").agg(
         F.sum("n").alias("tn"),
-        (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("mx"),
-        (F.sum(F.col("n") * y) / F.sum("n")).alias("my"),
+        F.try_divide(F.sum(F.col("n") * F.col("m")), F.sum("n")).alias("mx"),
+        F.try_divide(F.sum(F.col("n") * y), F.sum("n")).alias("my"),
         F.min("lo").alias("xlo"),
         F.max("hi").alias("xhi"),
         F.min(y).alias("ylo"),

@@ -1,7 +1,7 @@
 -- Per question, correlation of each numeric event column with the answer over its level group's events.
 WITH parsed AS (
-    SELECT regexp_extract(trim(session_id), '^([0-9]+)_[qQ]([0-9]+)$', 1) AS s,
-           regexp_extract(trim(session_id), '^([0-9]+)_[qQ]([0-9]+)$', 2) AS qs, correct
+    SELECT regexp_extract(session_id, '^\s*([0-9]+)_[qQ]([0-9]+)\s*$', 1) AS s,
+           regexp_extract(session_id, '^\s*([0-9]+)_[qQ]([0-9]+)\s*$', 2) AS qs, correct
     FROM question_labels
 ),
 usable AS (
@@ -22,12 +22,12 @@ ev AS (
            CAST(fullscreen AS DOUBLE) AS fullscreen, CAST(hq AS DOUBLE) AS hq, CAST(music AS DOUBLE) AS music
     FROM game_events
 ),
-u AS (UNPIVOT ev ON elapsed_time, level, page, room_coor_x, room_coor_y, screen_coor_x, screen_coor_y,
-      hover_duration, fullscreen, hq, music INTO NAME column_name VALUE x),
+u AS (FROM ev UNPIVOT INCLUDE NULLS (x FOR column_name IN (elapsed_time, level, page, room_coor_x, room_coor_y,
+      screen_coor_x, screen_coor_y, hover_duration, fullscreen, hq, music))),
 j AS (SELECT c.q, u.column_name, u.x, CAST(c.correct AS DOUBLE) AS y FROM u JOIN clean c USING (session_id, level_group)),
 p AS (
-    SELECT q, column_name, count(*) AS n, corr(x, y) AS corr,
-           min(x) = max(x) OR min(y) = max(y) AS flat
+    SELECT q, column_name, count(x) AS n, corr(x, y) AS corr,
+           min(x) = max(x) OR min(y) FILTER (x IS NOT NULL) = max(y) FILTER (x IS NOT NULL) AS flat
     FROM j GROUP BY q, column_name
 ),
 s AS (SELECT q, column_name, n, CASE WHEN n < 2 OR flat THEN NULL ELSE corr END AS corr FROM p)
