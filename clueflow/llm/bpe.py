@@ -33,8 +33,9 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-TABLE_WORDS = 200_000
-TASK_WORDS = 300_000
+# Words in the table that every task gets, and further ones that a task keeps before it starts anew.
+TABLE_WORDS = 50_000
+TASK_WORDS = 100_000
 
 
 class WordTable(NamedTuple):
@@ -84,18 +85,24 @@ def split_words(text: str, definition: str) -> list[str]:
     return words
 
 
+def _count_rows(counts: Counter[str]) -> pa.RecordBatch:
+    columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
+
 def count_words(docs: DataFrame, definition: str) -> DataFrame:
     """``word`` and ``n``, its number of places in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
         for batch in batches:
-            for part in slices(batch, "text"):
-                counts: Counter[str] = Counter()
+            for part in slices(batch, "text", 1 << 20):
                 for text in part.column("text").to_pylist():
                     counts.update(split_words(text or "", definition))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"]
-                )
+                if len(counts) > TASK_WORDS:
+                    yield _count_rows(counts)
+                    counts.clear()
+        yield _count_rows(counts)
 
     return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 

@@ -35,7 +35,7 @@ def with_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, source):
+            for part in slices(batch, source, BATCH_BYTES // 4):
                 yield pa.RecordBatch.from_arrays(
                     [part.column(name) for name in passed] + compute(part.column(source)), names
                 )
