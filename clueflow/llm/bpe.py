@@ -9,6 +9,7 @@ ids to their pieces of bytes.
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 from collections import Counter
@@ -20,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -71,13 +73,22 @@ def recent_characters() -> regex.Pattern:
     return regex.compile("[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]" if runs else "(?!)")
 
 
+def is_latin(text: str) -> bool:
+    """True if all characters are in the first 256, none of which is recent."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def split_words(text: str, definition: str) -> list[str]:
     """The words of a text, which put together give the text again."""
     words: list[str] = []
     for k, part in enumerate(marks(definition).split(text)):
         if k % 2:
             words.append(part)
-        elif not part.isascii() and recent_characters().search(part):
+        elif not is_latin(part) and recent_characters().search(part):
             spans = load(definition).pre_tokenizer.pre_tokenize_str(part)
             words += [part[start:end] for _, (start, end) in spans]
         else:
@@ -107,9 +118,25 @@ def count_words(docs: DataFrame, definition: str) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+@cache
+def merger(definition: str) -> tiktoken.Encoding | None:
+    """The same merges in a form that is quick on single words, if ids follow the order of the merges."""
+    model = json.loads(definition)["model"]
+    joined = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    if any(model["vocab"].get(piece) != 256 + k for k, piece in enumerate(joined)):
+        return None
+    ranks = {piece: k for k, piece in enumerate(pieces(definition)[: 256 + len(joined)])}
+    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+
 def encode_words(words: list[str], definition: str) -> dict[str, tuple[int, ...]]:
-    found = load(definition).encode_batch_fast(words, add_special_tokens=False)
-    return {word: tuple(encoding.ids) for word, encoding in zip(words, found)}
+    """Ids of single words, as ``split_words`` gives them."""
+    quick = merger(definition)
+    kept = {t.content for t in load(definition).get_added_tokens_decoder().values()}
+    slow = words if quick is None else list(kept.intersection(words))
+    found = load(definition).encode_batch_fast(slow, add_special_tokens=False)
+    ids = {word: tuple(encoding.ids) for word, encoding in zip(slow, found)}
+    return {word: ids[word] if word in ids else tuple(quick.encode_ordinary(word)) for word in words}
 
 
 def word_table(docs: DataFrame, path: str, table_words: int = TABLE_WORDS) -> WordTable:

@@ -30,6 +30,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 LETTERS = byte_class([*range(0x61, 0x7B), *range(0x80, 0x100)])
 LONGEST_RUN = 32
 LONGEST_PIECE = 12
+BLOCK_WORDS = 8192
 
 
 class LanguageModel(NamedTuple):
@@ -118,11 +119,16 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def score_texts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Index of the likeliest language of each lower-case text, and its posterior probability."""
     trie = piece_trie(model.pieces)
+    probability = model.probability
     scores = np.tile(model.log_share, (len(texts), 1))
     for first, data, offsets in text_chunks(texts):
         start, end = letter_runs(data, offsets)
         _, example, word = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-        values = word_likelihoods(data, start[example], end[example], trie, model.probability)
+        # Words of like length in blocks, so that the lattices stay small.
+        values = np.zeros((len(example), probability.shape[1]))
+        order = np.argsort(end[example] - start[example], kind="stable")
+        for block in np.split(order, range(BLOCK_WORDS, len(order), BLOCK_WORDS)):
+            values[block] = word_likelihoods(data, start[example[block]], end[example[block]], trie, probability)
         row = np.searchsorted(offsets, start, side="right") - 1
         for k in range(len(model.languages)):
             scores[first : first + len(offsets) - 1, k] += np.bincount(row, values[word, k], len(offsets) - 1)
@@ -160,7 +166,7 @@ def _train(words: pd.Series, counts: np.ndarray, pieces: tuple[bytes, ...], roun
 
 
 def fit_languages(
-    labelled: DataFrame, pieces: tuple[bytes, ...], fit_rows: int = 6000, rounds: int = 3
+    labelled: DataFrame, pieces: tuple[bytes, ...], fit_rows: int = 3000, rounds: int = 3
 ) -> LanguageModel:
     """Train from the columns ``text`` and ``lang`` on at most about ``fit_rows`` texts.
 
