@@ -3,8 +3,8 @@
 ``percentile`` (exact) keeps a value -> count map of every distinct value in one buffer, which grows
 with the data. Here an exact order statistic is found by bracketing: an approximate quantile narrows
 the search to a value range holding few rows, exact counts below the range fix the rank offset, and
-only when a range holds at most ``gather_limit`` values are they collected and sorted. Each round
-shrinks the range by about the sketch's accuracy, so even 10^12 values resolve in three rounds.
+a range with at most ``gather_limit`` values is collected and sorted. Values that many rows share are
+counted, not collected. Each round shrinks the range by about the sketch's accuracy, so even 10^12 values resolve in three rounds.
 
 Quantiles interpolate linearly between order statistics at position p*(n-1), counted from 0, as
 pandas and DuckDB's ``quantile_cont`` do. Only non-null, non-NaN values take part.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clueflow.functions.columns import clean_double
 
-GATHER_LIMIT = 200_000
+GATHER_LIMIT = 10_000
 ACCURACY = 10_000
 
 
@@ -35,7 +35,6 @@ class _Target:
     below: int = 0  # number of values strictly below ``lo``
     size: int = 0  # number of values inside [lo, hi]
     accuracy: int = ACCURACY
-    resolved: dict[int, float] = field(default_factory=dict)
 
     def in_range(self, v):
         cond = v.isNotNull()
@@ -137,21 +136,41 @@ def _round(values: DataFrame, pending: list[_Target], out, gather_limit: int) ->
         count_aggs.append(F.count_if(base & (v < F.lit(c.lo))).alias(f"b{j}"))
         count_aggs.append(F.count_if(base & (v >= F.lit(c.lo)) & (v <= F.lit(c.hi))).alias(f"s{j}"))
     counts = values.agg(*count_aggs).first()
-    nxt = []
+    found: list[_Target] = []
     for j, (parent, c) in enumerate(candidates):
-        c.below = parent.below + int(counts[f"b{j}"])
-        c.size = int(counts[f"s{j}"])
-        ok = all(c.below <= k < c.below + c.size for k in c.ranks)
-        if ok and c.size < parent.size:
-            nxt.append(c)
-        else:
-            # The sketch missed (or did not narrow): retry the parent range with a finer sketch.
-            retry = _Target(parent.column, c.ranks, parent.lo, parent.hi, parent.below, parent.size,
-                            accuracy=min(parent.accuracy * 10, 10_000_000))
-            if retry.accuracy == parent.accuracy:
-                retry.size = 0  # force a gather of the parent range
-            nxt.append(retry)
-    return nxt
+        before, c.size = int(counts[f"b{j}"]), int(counts[f"s{j}"])
+        c.below = parent.below + before
+        end = c.below + c.size
+        # Ranks that the sketch missed are sought on their side of the bracket.
+        low, high = [k for k in c.ranks if k < c.below], [k for k in c.ranks if k >= end]
+        c.ranks = [k for k in c.ranks if c.below <= k < end]
+        found.append(c)
+        found.append(_Target(c.column, low, parent.lo, math.nextafter(c.lo, -math.inf), parent.below, before))
+        found.append(
+            _Target(c.column, high, math.nextafter(c.hi, math.inf), parent.hi, end, parent.size - before - c.size)
+        )
+    return _without_ends(values, [t for t in found if t.ranks], out, gather_limit)
+
+
+def _without_ends(values: DataFrame, targets: list[_Target], out, gather_limit: int) -> list[_Target]:
+    """Answer the ranks that fall on the lowest or highest value of a large range, and narrow it past them.
+
+    Values shared by many rows end up at the ends of a range, so they are counted and never gathered.
+    """
+    tied = [t for t in targets if t.size > gather_limit and None not in (t.lo, t.hi) and t.lo < t.hi]
+    if not tied:
+        return targets
+    aggs = []
+    for i, t in enumerate(tied):
+        aggs += [F.count_if(F.col(t.column) == F.lit(t.lo)).alias(f"l{i}"), F.count_if(F.col(t.column) == F.lit(t.hi)).alias(f"h{i}")]
+    row = values.agg(*aggs).first()
+    for i, t in enumerate(tied):
+        first, last = t.below + row[f"l{i}"], t.below + t.size - row[f"h{i}"]
+        out[t.column].update({k: float(t.lo) for k in t.ranks if k < first} | {k: float(t.hi) for k in t.ranks if k >= last})
+        t.ranks = [k for k in t.ranks if first <= k < last]
+        t.lo, t.hi = math.nextafter(t.lo, math.inf), math.nextafter(t.hi, -math.inf)
+        t.below, t.size = first, last - first
+    return [t for t in targets if t.ranks]
 
 
 def exact_quantiles(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,15 +56,18 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return "/".join(pieces)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on any Hadoop-compatible file system."""
-    if is_local_path(path):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """True when ``path`` exists on its Hadoop file system (the cluster's own for a path without a scheme)."""
+    found, files = _hadoop_path(spark, path)
+    return bool(files.exists(found))
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and that a Spark job wrote to the end, sorted."""
+    found, files = _hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return sorted(status.getPath().getParent().toString() for status in files.globStatus(found) or ())

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clueflow.session import path_exists, work_path
+from clueflow.session import finished_folders, path_exists, work_path
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -28,6 +29,22 @@ def write_job_table(spark: SparkSession, df: DataFrame, job: str, name: str, par
     return write_table(df, work_path(spark, job, fresh=True) + f"/{name}", partition_by)
 
 
+def write_part(df: DataFrame, folder: str) -> None:
+    """Write one part of a table below ``folder``, unless an earlier run finished it.
+
+    Each run writes to a folder of its own. What a stopped run left behind is passed over when the table
+    is read, and never in the way of the next run.
+    """
+    if not finished_folders(df.sparkSession, f"{folder}/*"):
+        df.write.parquet(f"{folder}/{uuid.uuid4().hex[:12]}")
+
+
+def read_parts(spark: SparkSession, pattern: str) -> DataFrame:
+    """The finished parts in the folders that match ``pattern``, each once."""
+    runs = {run.rsplit("/", 1)[0]: run for run in finished_folders(spark, f"{pattern}/*")}
+    return spark.read.parquet(*runs.values())
+
+
 def append_results_log(df: DataFrame, log_path: str, run_id: str) -> DataFrame:
     """Append rows to a CSV results log with a header, partitioned by ``run_id``.
 
