@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clueflow.functions.columns import clean_double, distinct_count
 from clueflow.operators.segments import complete_segments
 from clueflow.schema import DEFAULT_ROLES, EVENT_KEY, ColumnRoles
-from clueflow.session import path_exists
+from clueflow.sources.sinks import read_parts, write_part
 
 
 def stream_path(path: str) -> str:
@@ -65,15 +65,12 @@ def start_segment_features(
     events: DataFrame, updates_path: str, checkpoint: str, available_now: bool = True, roles: ColumnRoles = DEFAULT_ROLES
 ) -> StreamingQuery:
     """Maintain the basic features: each micro-batch writes the segments it changed to
-    ``updates_path/batch_id=N``. A batch replayed after a restart finds its folder complete and
-    skips it, so the update log is idempotent."""
+    ``updates_path/batch=N``. A batch replayed after a restart is skipped if it was finished, and
+    written anew if it was not, so the update log is idempotent."""
     updates = segment_aggregates(events.dropDuplicates(list(EVENT_KEY)), roles)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        out = f"{updates_path}/batch_id={batch_id}"
-        if path_exists(df.sparkSession, f"{out}/_SUCCESS"):
-            return
-        df.write.mode("errorifexists").parquet(out)
+        write_part(df.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{updates_path}/batch={batch_id}")
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -87,7 +84,7 @@ def start_segment_features(
 def current_segment_features(spark: SparkSession, updates_path: str, roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:
     """The feature table as of the last committed batch: the latest update of each segment,
     completed to all level groups with the basic recipe's defaults."""
-    log = spark.read.parquet(updates_path)
+    log = read_parts(spark, f"{updates_path}/batch=*")
     values = [c for c in log.columns if c not in (roles.session, roles.segment, "batch_id")]
     latest = log.groupBy(roles.session, roles.segment).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")

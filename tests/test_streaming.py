@@ -41,6 +41,10 @@ def test_stream_ingest_survives_restart(spark, odd, tmp_path):
 def test_streaming_features_equal_batch(spark, odd, tmp_path):
     events, files, source = _waves(spark, odd, tmp_path)
     updates, ck = str(tmp_path / "updates"), str(tmp_path / "ck")
+    # Made up: what a run that stopped while writing its first batch leaves behind.
+    os.makedirs(f"{updates}/batch=0/stopped")
+    with open(f"{updates}/batch=0/stopped/part-0.parquet", "w") as half:
+        half.write("PAR1")
     for f in files[:2]:
         shutil.copy(f, source)
     S.start_segment_features(S.event_stream(spark, source, 1), updates, ck).awaitTermination()
