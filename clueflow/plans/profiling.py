@@ -207,14 +207,16 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(rank).cast("int"))
 
 
-def approx_segment_distinct(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of the categorical columns per session and level group.
+def approx_segment_distinct(spark: SparkSession, data_dir: str, precision: int = 12) -> DataFrame:
+    """Approximate distinct counts of the categorical columns per session and level group.
+
+    A sketch has 2^``precision`` slots at most and stays as small as a set while it holds few values.
 
     Repeats do not change a distinct count, so the raw table is read without deduplication.
     """
     events = game_events(spark, data_dir)
     return events.groupBy("session_id", "level_group").agg(
-        *[F.approx_count_distinct(c, rsd).cast("long").alias(f"{c}_nunique") for c in CATEGORICAL]
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, precision)).cast("long").alias(f"{c}_nunique") for c in CATEGORICAL]
     )
 
 
