@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,16 +37,22 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+# The same for the first 256 characters, whose letters, digits and blanks are few enough to list.
+LETTERS, DIGITS, BLANKS = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\x09-\x0d\x20\x85\xa0"
+LATIN_WORDS = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{BLANKS}{LETTERS}{DIGITS}]+"
+    rf"|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+"
+)
 # Words in the table that every task gets, and further ones that a task keeps before it starts anew.
 TABLE_WORDS = 50_000
 TASK_WORDS = 100_000
 
 
 class WordTable(NamedTuple):
-    """The tokenizer as JSON, and the ids of the commonest words."""
+    """The tokenizer as JSON, and the ids of the commonest words, as the bytes of 32-bit integers."""
 
     definition: str
-    ids: dict[str, tuple[int, ...]]
+    ids: dict[str, bytes]
 
 
 @cache
@@ -88,7 +96,9 @@ def split_words(text: str, definition: str) -> list[str]:
     for k, part in enumerate(marks(definition).split(text)):
         if k % 2:
             words.append(part)
-        elif not is_latin(part) and recent_characters().search(part):
+        elif is_latin(part):
+            words += LATIN_WORDS.findall(part)
+        elif recent_characters().search(part):
             spans = load(definition).pre_tokenizer.pre_tokenize_str(part)
             words += [part[start:end] for _, (start, end) in spans]
         else:
@@ -129,14 +139,14 @@ def merger(definition: str) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
 
-def encode_words(words: list[str], definition: str) -> dict[str, tuple[int, ...]]:
-    """Ids of single words, as ``split_words`` gives them."""
+def encode_words(words: list[str], definition: str) -> dict[str, bytes]:
+    """Ids of single words, as ``split_words`` gives them, as the bytes of 32-bit integers."""
     quick = merger(definition)
     kept = {t.content for t in load(definition).get_added_tokens_decoder().values()}
     slow = words if quick is None else list(kept.intersection(words))
     found = load(definition).encode_batch_fast(slow, add_special_tokens=False)
-    ids = {word: tuple(encoding.ids) for word, encoding in zip(slow, found)}
-    return {word: ids[word] if word in ids else tuple(quick.encode_ordinary(word)) for word in words}
+    ids = {word: encoding.ids for word, encoding in zip(slow, found)}
+    return {word: array("i", ids[word] if word in ids else quick.encode_ordinary(word)).tobytes() for word in words}
 
 
 def word_table(docs: DataFrame, path: str, table_words: int = TABLE_WORDS) -> WordTable:
@@ -148,12 +158,10 @@ def word_table(docs: DataFrame, path: str, table_words: int = TABLE_WORDS) -> Wo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = encode_words(batch.column("word").to_pylist(), definition)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), pa.array([list(x) for x in ids.values()], pa.list_(pa.int32()))], ["word", "ids"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids.values(), pa.binary())], ["word", "ids"])
 
-    table = common.select("word").mapInArrow(run, "word string, ids array<int>").toArrow()
-    return WordTable(definition, dict(zip(table["word"].to_pylist(), map(tuple, table["ids"].to_pylist()))))
+    table = common.select("word").mapInArrow(run, "word string, ids binary").toArrow()
+    return WordTable(definition, dict(zip(table["word"].to_pylist(), table["ids"].to_pylist())))
 
 
 def encode(docs: DataFrame, table: WordTable) -> DataFrame:
@@ -162,7 +170,7 @@ def encode(docs: DataFrame, table: WordTable) -> DataFrame:
     The ids are those that the tokenizer gives for the whole text. A column called ``ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(table)
-    known: dict[str, tuple[int, ...]] = {}
+    known: dict[str, bytes] = {}
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         definition, common = shared.value
@@ -171,9 +179,9 @@ def encode(docs: DataFrame, table: WordTable) -> DataFrame:
             known.update(common)
         words = [split_words(text or "", definition) for text in texts.to_pylist()]
         known.update(encode_words(list(set(chain.from_iterable(words)).difference(known)), definition))
-        ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, w)), dtype=np.int32) for w in words]
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))]
+        ids = [b"".join(map(known.__getitem__, w)) for w in words]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
 
     return with_columns(docs, "text", "ids array<int>", compute)
 
@@ -191,6 +199,13 @@ def pieces(definition: str) -> list[bytes]:
     return found
 
 
+@cache
+def piece_bytes(definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of all ids in one array, and where each begins, with the end."""
+    found = pieces(definition)
+    return np.frombuffer(b"".join(found), np.uint8), np.cumsum([0, *map(len, found)])
+
+
 def decode(docs: DataFrame, definition: str, output: str = "decoded") -> DataFrame:
     """``docs`` with ``output``, the text of ``ids``; null ids give an empty text.
 
@@ -198,8 +213,13 @@ def decode(docs: DataFrame, definition: str, output: str = "decoded") -> DataFra
     """
 
     def compute(ids: pa.Array) -> list[pa.Array]:
-        piece = pieces(definition).__getitem__
-        return [pa.array([b"".join(map(piece, x or ())).decode("utf-8", "replace") for x in ids.to_pylist()], pa.string())]
+        data, first = piece_bytes(definition)
+        used = ids.flatten().to_numpy(zero_copy_only=False)
+        size = first[used + 1] - first[used]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        joined = data[np.repeat(first[used] - ends[:-1], size) + np.arange(ends[-1])].tobytes()
+        rows = ends[np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])]
+        return [pa.array([joined[a:b].decode("utf-8", "replace") for a, b in pairwise(rows.tolist())], pa.string())]
 
     return with_columns(docs, "ids", f"{output} string", compute)
 

@@ -52,9 +52,9 @@ def test_encoding_equals_the_tokenizer_and_decodes_back(spark):
 def test_words_are_split_as_the_tokenizer_does():
     definition = open(tokenizer_file(), encoding="utf-8").read()
     split = bpe.load(definition).pre_tokenizer.pre_tokenize_str
-    for first in range(0, 0x20000, 0x800):
+    for first, last in [(0, 0x100), *((k, k + 0x800) for k in range(0, 0x20000, 0x800))]:
         if not 0xD800 <= first < 0xE000:
-            text = "".join(f"a{c}1{c} {c}!" for c in map(chr, range(first, first + 0x800)))
+            text = "".join(f"a{c}1{c} {c}!'s{c}{c}b" for c in map(chr, range(first, last)))
             assert bpe.split_words(text, definition) == [text[a:b] for _, (a, b) in split(text)]
 
 
