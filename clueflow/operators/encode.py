@@ -1,7 +1,7 @@
 """Encoders: vocabularies and codes, value frequencies, quantile bins, the Yeo-Johnson transform.
 
-Fitting collects only small statistics (vocabularies, bin edges, one power per column). A fitted
-vocabulary is applied as a literal map when it is small; beyond ``VOCAB_LIMIT`` values it is joined.
+Fitting collects only small statistics (bin edges, one power per column). Vocabularies and frequencies
+may have any size, so they are written as tables and joined to the rows.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clueflow.functions.columns import clean_double, lookup
+from clueflow.functions.columns import clean_double
 from clueflow.operators.quantiles import exact_quantiles
-
-VOCAB_LIMIT = 50_000
+from clueflow.session import work_path
+from clueflow.sources.sinks import write_table
 
 
 def unpivot_values(df: DataFrame, cols: Sequence[str], as_text: Mapping[str, Column] | None = None) -> DataFrame:
@@ -69,28 +69,6 @@ def fit_top_values(df: DataFrame, cols: Sequence[str], n: int = 10) -> dict[str,
     return out
 
 
-def _collect_small(df: DataFrame, limit: int) -> list | None:
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
-def fit_vocabulary(df: DataFrame, cols: Sequence[str], limit: int = VOCAB_LIMIT) -> dict[str, list[str]] | None:
-    """Sorted (byte order) distinct non-null values of each column, or None when too many to collect."""
-    distinct = unpivot_values(df, cols).where(F.col("value").isNotNull()).distinct()
-    rows = _collect_small(distinct, limit)
-    if rows is None:
-        return None
-    out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        out[r["column_name"]].append(r["value"])
-    return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
-
-
-def has_nulls(df: DataFrame, cols: Sequence[str]) -> dict[str, bool]:
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    return {c: row[c] > 0 for c in cols}
-
-
 def vocabulary_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value, code): 0-based byte-order rank of each distinct non-null value, and a
     null row with the next code for columns that have nulls. Works at any vocabulary size."""
@@ -101,53 +79,34 @@ def vocabulary_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def with_nan_token(vocab: dict[str, list[str]], nulls: dict[str, bool]) -> dict[str, list[str]]:
-    """Vocabularies where a column with nulls also holds the string 'nan', in byte order."""
-    return {
-        c: sorted(set(v) | ({"nan"} if nulls[c] else set()), key=lambda s: s.encode("utf-8")) for c, v in vocab.items()
-    }
-
-
-def code_expr(vocab: Sequence[str], c: str, null_code: str = "last") -> Column:
-    """Code of column ``c`` given its sorted vocabulary.
+def value_table(df: DataFrame) -> DataFrame:
+    """A table of (column_name, value, ...) written once, with a folder per column.
 
-    ``null_code='last'``: nulls take len(vocab). ``null_code='nan'``: nulls take the code of the
-    string 'nan', which the vocabulary must then contain (see ``with_nan_token``).
+    The size of each folder tells Spark whether that column's part is small enough to broadcast.
     """
-    if null_code == "nan":
-        codes = {v: i for i, v in enumerate(vocab)}
-        return F.coalesce(lookup(codes, F.col(c)), F.lit(codes.get("nan"))).cast("int")
-    codes = {v: i for i, v in enumerate(vocab)}
-    return F.coalesce(lookup(codes, F.col(c)), F.lit(len(vocab))).cast("int")
+    return write_table(df, work_path(df.sparkSession, "value_table", fresh=True), ["column_name"])
 
 
-def fit_frequencies(df: DataFrame, cols: Sequence[str], limit: int = VOCAB_LIMIT) -> dict[str, dict[str, float]] | None:
-    rows = _collect_small(
-        ranked_frequencies(df, cols).select("column_name", "value", "share"), limit
-    )
-    if rows is None:
-        return None
-    out: dict[str, dict[str, float]] = {c: {} for c in cols}
-    for r in rows:
-        out[r["column_name"]][r["value"]] = r["share"]
-    return out
-
-
-def frequency_columns(df: DataFrame, cols: Sequence[str], suffix: str = "_freq") -> DataFrame:
-    """``<c>_freq``: the share of the row's value among the column's non-null values (null stays null).
+def attach_values(
+    df: DataFrame, table: DataFrame, cols: Sequence[str], found: str, name: str, null_as: str | None = None
+) -> DataFrame:
+    """``df`` with what the column ``found`` of a ``value_table`` holds for the row's value of each column.
 
-    Small vocabularies are applied as literal maps; larger ones are joined on (value), with the
-    adaptive planner splitting a hot value's partition.
+    ``name`` is the pattern of the new columns' names, such as ``{}_code``. A null value meets the table's
+    null row, or that of the string ``null_as``. Values that the table lacks give null.
     """
-    fitted = fit_frequencies(df, cols)
-    if fitted is not None:
-        return df.withColumns({f"{c}{suffix}": lookup(fitted[c], F.col(c)).cast("double") for c in cols})
-    table = ranked_frequencies(df, cols).select("column_name", "value", "share")
-    out = df
     for c in cols:
-        t = table.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("share").alias(f"{c}{suffix}"))
-        out = out.join(t, on=c, how="left")
-    return out
+        own = table.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col(found).alias(name.format(c)))
+        key = F.col(c).cast("string")
+        key = key if null_as is None else F.coalesce(key, F.lit(null_as))
+        df = df.join(own, key.eqNullSafe(F.col("_value")), "left").drop("_value")
+    return df
+
+
+def frequency_columns(df: DataFrame, cols: Sequence[str], suffix: str = "_freq") -> DataFrame:
+    """``<c>_freq``: the share of the row's value among the column's non-null values (null stays null)."""
+    shares = value_table(ranked_frequencies(df, cols).select("column_name", "value", "share"))
+    return attach_values(df, shares, cols, "share", "{}" + suffix)
 
 
 # ---- quantile bins -------------------------------------------------------------------------------
@@ -281,13 +240,3 @@ def _loglik(n: int, var: float | None, lam: float, s: float) -> float | None:
     if var is None or not (var > 0) or math.isinf(var) or math.isnan(var):
         return None
     return -(n / 2.0) * math.log(var) + (lam - 1.0) * s
-
-
-def yeo_johnson_loglik(df: DataFrame, c: str, lam: float) -> float | None:
-    """Log-likelihood of one lambda (for checks)."""
-    row = df.agg(
-        F.count(clean_double(c)).alias("n"),
-        F.var_pop(yeo_johnson_expr(c, lam)).alias("v"),
-        F.sum(F.signum(clean_double(c)) * F.log1p(F.abs(clean_double(c)))).alias("s"),
-    ).first()
-    return _loglik(row["n"], row["v"], lam, row["s"])
