@@ -259,13 +259,11 @@ def similar_sets(sets: DataFrame, groups: DataFrame, block_rows: int = BLOCK_ROW
     return placed.groupBy("component", "low", "high").applyInPandas(_compare, "a long, b long")
 
 
-def link_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Columns ``key``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+def link_rows(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``link_documents`` with two more columns: ``set_id``, and ``leads``, true for one set of each component.
 
-    ``component_id`` is the smallest ``key`` that can be reached over links between similar texts (80 % of
-    the union of both shingle sets or more), the row's own included. A text of fewer than five words is one
-    shingle. A null, empty or wordless text has no shingles and no links; a row without ``key`` has no links
-    and no component. Rows that repeat a ``key`` each go by their own text.
+    That set is one of a row whose ``key`` is the component's smallest. Components of rows that repeat a ``key``
+    may have the same ``component_id``, but each has a leading set of its own.
     """
     texts = docs.select(F.col(key).alias("key"), "text")
     keyed = stored(set_ids(texts).select("key", "n_shingles", "set_id"), "jaccard")
@@ -277,16 +275,33 @@ def link_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     sets = stored(shingle_sets(candidates).dropDuplicates(["set_id"]), "jaccard")
     links = connected_components(similar_sets(sets, _groups(sets)))
     members = links.withColumnRenamed("node", "set_id").join(first, "set_id")
-    lowest = members.groupBy("component").agg(F.min("first").alias("lowest"))
+    lowest = members.groupBy("component").agg(F.min(F.struct("first", "set_id")).alias("lowest"))
     found = first.join(members.join(lowest, "component").select("set_id", "lowest"), "set_id", "left")
-    found = found.select("set_id", F.coalesce("lowest", "first").alias("component_id"))
+    found = found.select(
+        "set_id",
+        F.coalesce("lowest.first", "first").alias("component_id"),
+        F.coalesce(F.col("lowest.set_id") == F.col("set_id"), F.lit(True)).alias("leads"),
+    )
     return keyed.join(found, "set_id", "left").select(
         F.col("key").alias(key),
         "n_shingles",
         F.when(F.col("key").isNotNull(), F.coalesce("component_id", "key")).alias("component_id"),
+        "set_id",
+        "leads",
     )
 
 
+def link_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Columns ``key``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+
+    ``component_id`` is the smallest ``key`` that can be reached over links between similar texts (80 % of
+    the union of both shingle sets or more), the row's own included. A text of fewer than five words is one
+    shingle. A null, empty or wordless text has no shingles and no links; a row without ``key`` has no links
+    and no component. Rows that repeat a ``key`` each go by their own text.
+    """
+    return link_rows(docs, key).select(key, "n_shingles", "component_id")
+
+
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return link_documents(read_table(spark, data_dir, "documents"))

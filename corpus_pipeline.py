@@ -24,13 +24,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one row of it."""
-    links = jaccard.link_documents(docs)
-    copies = reusable(links.where("doc_id <> component_id").select("doc_id").distinct())
-    few = copies.count() <= jaccard.BROADCAST_ROWS
-    kept = docs.join(F.broadcast(copies) if few else copies, "doc_id", "left_anti")
-    repeated = links.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    return kept.select(*docs.columns) if repeated.isEmpty() else kept.select(*docs.columns).dropDuplicates(["doc_id"])
+    """Keep one row of each group of near copies, with the group's smallest id.
+
+    Every row goes by its own text: rows that only share an id stay, and so do rows without an id or words.
+    """
+    links = jaccard.link_rows(docs).where("doc_id is not null")
+    stays = F.col("set_id").isNull() | (F.col("leads") & (F.col("doc_id") == F.col("component_id")))
+    rows = reusable(links.groupBy("doc_id", "set_id").agg(F.count(F.lit(1)).alias("rows"), F.bool_and(stays).alias("stays")))
+    whole = F.col("stays") & (F.col("set_id").isNull() | (F.col("rows") == 1))
+    ids = rows.groupBy("doc_id").agg(F.bool_and(whole).alias("whole"), F.bool_or("stays").alias("some"))
+    touched = reusable(ids.where("not whole"))
+    few = touched.count() <= jaccard.BROADCAST_ROWS
+    sent = lambda df: F.broadcast(df) if few else df
+    kept = docs.join(sent(touched.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    mixed = touched.where("some").select("doc_id")
+    if mixed.isEmpty():
+        return kept
+    # Some rows of these ids go and others stay, so their texts decide.
+    own = jaccard.set_ids(docs.join(sent(mixed), "doc_id", "left_semi"))
+    own = own.join(rows.where("not stays").select("doc_id", "set_id"), ["doc_id", "set_id"], "left_anti")
+    wordless = F.when(F.col("set_id").isNull(), F.monotonically_increasing_id())
+    return kept.union(own.withColumn("wordless", wordless).dropDuplicates(["doc_id", "set_id", "wordless"]).select(*docs.columns))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
