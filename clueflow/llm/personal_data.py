@@ -28,9 +28,10 @@ PATTERNS = {
     "card": r"(?=(?:[0-9][\x20-]?){16})[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Kinds that the labelers decide on: candidates found by a wide pattern, and the shape of a likely one.
+# Kinds that the labelers decide on: candidates found by a wide pattern, and the shape of a likely one. A secret
+# may have any length; it is looked for only where a run of its characters starts, which keeps the search linear.
 CANDIDATES = {
-    "secret": r"(?<![A-Za-z0-9_])(?=[A-Za-z_]{0,64}[0-9])(?=[0-9_]{0,64}[A-Za-z])[A-Za-z0-9_]{16,128}+(?![A-Za-z0-9_])",
+    "secret": r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{16,}+",
     "local_phone": r"(?<![0-9+./-])(?<![0-9)]\x20)\(?[0-9]{2,5}\)?[\x20/-][0-9]{3,4}(?:[\x20-][0-9]{2,4}){1,2}(?![0-9./-])",
 }
 LIKELY = {

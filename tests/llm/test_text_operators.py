@@ -110,6 +110,15 @@ def test_redaction_finds_introduced_secrets(spark):
     assert clean[0]["lang"] == "old"
 
 
+def test_long_secrets_are_found_whole(spark):
+    # Made-up credentials: over 128 characters, and with the first digit or letter far from the start.
+    secrets = ["24be64439e3e49cf" * 16, "a" * 90 + "7", "7" * 90 + "a", "k3" * 50_000]
+    docs = table(spark, [f"set token = {secret} now" for secret in secrets] + ["set token = " + "a" * 200 + " now"])
+    clean = personal_data.redact(docs, personal_data.train_labelers(docs)).orderBy("doc_id").collect()
+    assert [r["text"] for r in clean[:-1]] == ["set token = [SECRET] now"] * len(secrets)
+    assert "SECRET" not in clean[-1]["text"]
+
+
 def test_quality_counts_equal_plain_counts(spark):
     rows = quality.judge(table(spark, clash=("n_words",)), None).collect()
     for row in rows:
