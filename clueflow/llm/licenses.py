@@ -1,9 +1,10 @@
-"""License scans: an exact set-similarity join of text lines with license notices.
+"""License scans: an exact set-similarity join of text blocks with license notices.
 
-A line matches a notice if it holds at least 80 % of the notice's distinct words. Words are ordered by how
-often they occur in the corpus, rarest first. A match must then have one of the notice's first few words
-(prefix filter), enough words at all (length filter), and enough words left after the first one that it has
-(positional filter). Only lines that pass are compared. Notices are few, so they travel to the texts.
+A block is a line, or a run of words a quarter longer than the notice, which may go over line breaks. It
+matches a notice if it holds at least 80 % of the notice's distinct words. Words are ordered by how often they
+occur in the corpus, rarest first. A match must then have one of the notice's first few words (prefix filter);
+a line also needs enough words at all (length filter), and enough words left after the first one that it has
+(positional filter). Only blocks that pass are compared. Notices are few, so they travel to the texts.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ class Notice(NamedTuple):
     tokens: tuple[int, ...]  # distinct tokens, rarest in the corpus first
     needed: int
     label: str
+    span: int  # words of a run that is compared
 
 
 def _tokens(texts: list[str]) -> list[np.ndarray]:
@@ -85,7 +87,7 @@ def _matches(own: np.ndarray, line: np.ndarray, notices: list[Notice]) -> dict[s
     found: dict[str, float] = {}
     for first, last in zip(np.flatnonzero(np.diff(line, prepend=-1)), [*np.flatnonzero(np.diff(line)) + 1, len(line)]):
         held = set(own[first:last].tolist())
-        for tokens, needed, label in notices:
+        for tokens, needed, label, _ in notices:
             if len(held) < needed:
                 continue
             start = next((k for k in range(len(tokens) - needed + 1) if tokens[k] in held), None)
@@ -97,13 +99,33 @@ def _matches(own: np.ndarray, line: np.ndarray, notices: list[Notice]) -> dict[s
     return found
 
 
+def _runs(words: Words, known_word: np.ndarray, place: np.ndarray, notice: Notice) -> tuple[np.ndarray, np.ndarray]:
+    """Texts with runs of ``notice.span`` words that match the notice, and the share of its words that each run holds.
+
+    ``known_word`` are the words of the vocabulary, ``place`` their places in it. A run starts with one of the notice's words.
+    """
+    at = [known_word[place == token] for token in notice.tokens]
+    rare = np.sort(np.concatenate(at[: len(at) - notice.needed + 1]))
+    if not len(rare):
+        return np.zeros(0, np.int64), np.zeros(0)
+    start = np.sort(np.concatenate(at))
+    ahead = np.searchsorted(rare, start)
+    near = ahead < len(rare)
+    start = start[near][rare[ahead[near]] < start[near] + notice.span]
+    row = words.row[start]
+    end = np.minimum(start + notice.span, words.bounds[row + 1])
+    held = sum((np.searchsorted(x, end) > np.searchsorted(x, start)).astype(np.int64) for x in at)
+    match = held >= notice.needed
+    return row[match], held[match] / len(at)
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """``docs`` with the license phrases and notices of each ``text``.
 
     New columns: ``n_words``; ``n_base``, the places where a phrase stands word for word; ``first_word`` and
     ``last_word``, their smallest and largest start (null without any); ``base_labels`` of the phrases and
     ``labels`` of phrases and notices, sorted and comma-joined; ``score``, the largest share of a notice that
-    a line holds (1 for a phrase, 0 for nothing). A null, empty or wordless text has none of them.
+    a line or a run of words holds (1 for a phrase, 0 for nothing). A null, empty or wordless text has none of them.
     """
     exact, loose = _tokens(list(phrases)), _tokens(list(notices))
     vocabulary = np.unique(np.concatenate([*exact, *loose]))
@@ -111,7 +133,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     known = []
     for tokens, label in zip(loose, notices.values()):
         places = sorted({int(x) for x in np.searchsorted(vocabulary, tokens)}, key=lambda k: (counts[k], k))
-        known.append(Notice(tuple(places), -(-CONTAINED * len(places) // WHOLE), label))
+        known.append(Notice(tuple(places), -(-CONTAINED * len(places) // WHOLE), label, -(-WHOLE * len(tokens) // CONTAINED)))
     sought = [(np.searchsorted(vocabulary, tokens), label) for tokens, label in zip(exact, phrases.values())]
     rare = np.zeros(len(vocabulary), dtype=bool)
     for notice in known:
@@ -135,6 +157,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                     starts.setdefault(row, []).append(k - int(words.bounds[row]))
                     base.setdefault(row, set()).add(label)
             known_word = np.flatnonzero(place >= 0)
+            runs = [(notice.label, *_runs(words, known_word, place[known_word], notice)) for notice in known]
             breaks = np.concatenate([np.flatnonzero(data == 0x0A), offsets])
             line = np.searchsorted(np.sort(breaks), words.start[known_word], side="right")
             likely = np.isin(line, line[rare[place[known_word]]])
@@ -143,6 +166,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
             for k in np.unique(row).tolist():
                 mine = slice(*np.searchsorted(row, [k, k + 1]))
                 labels[k] = _matches(place[known_word[mine]], line[mine], known)
+            for label, texts_, shares in runs:
+                for k, share in zip(texts_.tolist(), shares.tolist()):
+                    held = labels.setdefault(k, {})
+                    held[label] = max(held.get(label, 0.0), share)
             for k in range(len(offsets) - 1):
                 at, own, more = starts.get(k, []), base.get(k, set()), labels.get(k, {})
                 score = 1.0 if own else max(more.values(), default=0.0)

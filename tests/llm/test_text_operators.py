@@ -161,6 +161,17 @@ def test_license_phrases_and_notices(spark):
         assert ("mit" in row["labels"]) == ("MIT" in (row["text"] or ""))
 
 
+def test_license_notices_may_be_wrapped(spark):
+    header = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    split = "Permission is hereby granted, free of\n# charge, to any\n# person obtaining\n# a copy of this software"
+    spread = "\n".join(["some other words that are not in any notice"] * 3).join(["Redistribution and use in source and", "binary forms, with or without modification, are permitted"])
+    far = " ".join(f"{word} x y z" for word in "released under the mit license".split())
+    texts = [header, "before\n" + split, spread, far, far.replace(" x", "\n"), "released under", "the mit licence"]
+    rows = licenses.scan_licenses(table(spark, texts).coalesce(1)).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == ["bsd", "mit", "", "mit", "", "", ""]
+    assert rows[0]["score"] == 1.0
+
+
 def test_languages_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     found = language.document_languages(spark, sf001).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
