@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clueflow.llm.columns import with_columns
-from clueflow.llm.words import byte_class, span_hashes, text_chunks, find_spans
+from clueflow.llm.columns import slices, with_columns
+from clueflow.llm.words import byte_class, find_spans, mix, span_hashes, text_chunks
 from clueflow.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -140,31 +140,58 @@ def score_texts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.n
 def _train(words: pd.Series, counts: np.ndarray, pieces: tuple[bytes, ...], rounds: int) -> np.ndarray:
     """Piece probabilities of one language from its distinct words, by expectation-maximisation."""
     trie = piece_trie(pieces)
-    _, data, offsets = next(text_chunks(pa.array(words, pa.string()), 1 << 40))
-    start, end = offsets[:-1], offsets[1:]
-    length = end - start
-    weight = counts.astype(np.float64)
+    _, data, offsets = next(text_chunks(pa.array(words, pa.binary()), 1 << 40))
     lengths = np.array([len(p) for p in pieces])
     prior = 0.01 ** np.minimum(lengths, 3)
     probability = prior / prior.sum()
-    edges = list(lattice(data, start, end, trie))
+    # Words of like length in blocks, so that the lattices stay small.
+    order = np.argsort(np.diff(offsets), kind="stable")
+    blocks = np.split(order, range(BLOCK_WORDS, len(order), BLOCK_WORDS))
     for _ in range(rounds):
-        ahead = np.zeros((int(length.max()) + 1, len(start)))
-        ahead[0] = 1.0
-        for first, last, rows, piece in edges:
-            ahead[last, rows] += ahead[first, rows] * probability[piece]
-        whole = ahead[length, np.arange(len(start))]
-        behind = np.zeros_like(ahead)
-        behind[length, np.arange(len(start))] = weight / whole
         seen = 0.5 * prior
-        for first, last, rows, piece in reversed(edges):
-            share = probability[piece] * behind[last, rows]
-            seen += np.bincount(piece, share * ahead[first, rows], len(pieces))
-            behind[first, rows] += share
+        for block in blocks:
+            start, end = offsets[block], offsets[block + 1]
+            length = end - start
+            edges = list(lattice(data, start, end, trie))
+            ahead = np.zeros((int(length.max()) + 1, len(start)))
+            ahead[0] = 1.0
+            for first, last, rows, piece in edges:
+                ahead[last, rows] += ahead[first, rows] * probability[piece]
+            whole = ahead[length, np.arange(len(start))]
+            behind = np.zeros_like(ahead)
+            behind[length, np.arange(len(start))] = counts[block] / whole
+            for first, last, rows, piece in reversed(edges):
+                share = probability[piece] * behind[last, rows]
+                seen += np.bincount(piece, share * ahead[first, rows], len(pieces))
+                behind[first, rows] += share
         probability = seen / seen.sum()
     return np.maximum(probability, 1e-8)
 
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``lang``, ``word`` and ``count`` of the words of ``texts``, cut as they are when a text is scored."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                langs = part.column("lang").dictionary_encode()
+                code = langs.indices.to_numpy()
+                for done, data, offsets in text_chunks(part.column("text")):
+                    start, end = letter_runs(data, offsets)
+                    lang = code[done + np.searchsorted(offsets, start, side="right") - 1]
+                    keys = span_hashes(data, start, end) ^ mix(lang.astype(np.uint64))
+                    _, example, times = np.unique(keys, return_index=True, return_counts=True)
+                    words = [data[a:b].tobytes() for a, b in zip(start[example], end[example])]
+                    yield pa.RecordBatch.from_arrays(
+                        [langs.dictionary.take(pa.array(lang[example])), pa.array(words, pa.binary()), pa.array(times.astype(np.int64))],
+                        ["lang", "word", "count"],
+                    )
+
+    lowered = texts.select("lang", F.lower("text").alias("text"))
+    found = lowered.mapInArrow(run, "lang string, word binary, count long")
+    return found.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+
+
 def fit_languages(
     labelled: DataFrame, pieces: tuple[bytes, ...], fit_rows: int = 3000, rounds: int = 3
 ) -> LanguageModel:
@@ -180,20 +207,13 @@ def fit_languages(
         return LanguageModel([], np.zeros(0), pieces, np.zeros((len(pieces), 0)))
     slots = 1 << 20
     sampled = known.where(F.pmod(F.xxhash64("text"), F.lit(slots)) < max(1, int(slots * min(1.0, fit_rows / total))))
-    words = (
-        sampled.select("lang", F.explode(F.split(F.lower("text"), r"[^a-z\x{80}-\x{10FFFF}]+")).alias("word"))
-        .where(F.octet_length("word").between(1, LONGEST_RUN))
-        .groupBy("lang", "word")
-        .count()
-    )
-
     def train(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("word")
         return pd.DataFrame(
             {"lang": key[0], "probability": [_train(group["word"], group["count"].to_numpy(), pieces, rounds)]}
         )
 
-    rows = words.groupBy("lang").applyInPandas(train, "lang string, probability array<double>").collect()
+    rows = word_counts(sampled).groupBy("lang").applyInPandas(train, "lang string, probability array<double>").collect()
     trained = {r["lang"]: np.array(r["probability"]) for r in rows}
     languages = [x for x in languages if x in trained]
     return LanguageModel(

@@ -188,3 +188,13 @@ def test_texts_without_letters_have_no_language(spark, trained):
     rows = language.identify_languages(table(spark, [None, "", "12 !?", "und der baum", "the tree"], ("score",)), model).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in rows] == ["und"] * 3 + (["de", "en"] if trained else ["und"] * 2)
     assert all(0 <= r["score"] <= 1 for r in rows)
+
+
+def test_languages_without_blanks_are_learned(spark):
+    # Invented texts without blanks, far longer than one word may be.
+    known = spark.createDataFrame([("the house and the tree", "en"), ("今日は天気がいいですね、散歩に行きましょう。" * 5, "ja"), ("今天天气很好，我们去公园散步吧。" * 5, "zh")], "text string, lang string")
+    pieces = language.vocabulary_pieces(os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY))
+    model = language.fit_languages(known, pieces)
+    assert model.languages == ["en", "ja", "zh"]
+    rows = language.identify_languages(table(spark, ["天気がいいです", "我们去公园", "a tree"]), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in rows] == ["ja", "zh", "en"]
