@@ -120,3 +120,16 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
         inside = texts[row["doc_id"]][row["start_word"] : row["end_word"]]
         assert len(inside) >= 50 and set(inside) <= set(passage) | {"other"}
     assert passages.shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shared_passages_are_found_behind_frequent_phrases(spark):
+    # Invented texts: every phrase of the passage is also in many earlier texts, each time among other words.
+    passage = invented(77, 60)
+    texts = []
+    for k in range(100):
+        phrase = passage[k % 5 * 10 : k % 5 * 10 + 20]
+        texts.append(invented(1000 + k, 70) + phrase + invented(2000 + k, 70))
+    texts += [invented(3000 + k, 100) + passage + invented(4000 + k, 100) for k in range(2)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["start_word"], r["end_word"], r["source_id"]) for r in passages.shared_passages(docs).collect()}
+    assert found == {100: (100, 160, 100), 101: (100, 160, 100)}
