@@ -195,18 +195,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
 def fit_languages(
     labelled: DataFrame, pieces: tuple[bytes, ...], fit_rows: int = 3000, rounds: int = 3
 ) -> LanguageModel:
-    """Train from the columns ``text`` and ``lang`` on at most about ``fit_rows`` texts.
+    """Train from the columns ``text`` and ``lang`` on at most about ``fit_rows`` texts of each language.
 
-    The sample is drawn by a hash of the text, so it is the same on every run. Rows without text or
-    language are left out. Without any labelled row the model knows no language.
+    The sample is drawn by a hash of the text, so it is the same on every run, and every language has at least
+    one text in it. Rows without letters or language are left out. Without any other row the model knows no language.
     """
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    shares = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"[A-Za-z\x{80}-\x{10FFFF}]"))
+    slot = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("count"), F.min(slot).alias("least")).collect()
+    shares = {r["lang"]: r["count"] for r in sizes}
     languages, total = sorted(shares), sum(shares.values())
     if not total:
         return LanguageModel([], np.zeros(0), pieces, np.zeros((len(pieces), 0)))
-    slots = 1 << 20
-    sampled = known.where(F.pmod(F.xxhash64("text"), F.lit(slots)) < max(1, int(slots * min(1.0, fit_rows / total))))
+    limits = {r["lang"]: max(r["least"] + 1, int((1 << 40) * min(1.0, fit_rows / r["count"]))) for r in sizes}
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang")]
+    sampled = known.where(slot < limit.cast("long"))
+
     def train(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("word")
         return pd.DataFrame(

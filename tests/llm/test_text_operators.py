@@ -198,3 +198,11 @@ def test_languages_without_blanks_are_learned(spark):
     assert model.languages == ["en", "ja", "zh"]
     rows = language.identify_languages(table(spark, ["天気がいいです", "我们去公园", "a tree"]), model).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in rows] == ["ja", "zh", "en"]
+
+
+def test_rare_languages_are_learned_beside_a_large_one(spark):
+    # Invented words.
+    rows = [(f"the house and tree number {k}", "en") for k in range(2000)] + [(f"zz{c * 3} {c * 5}", f"x{c}") for c in "abcdefgh"]
+    pieces = language.vocabulary_pieces(os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY))
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), pieces, fit_rows=10)
+    assert model.languages == ["en", *(f"x{c}" for c in "abcdefgh")]
