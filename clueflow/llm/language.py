@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clueflow.llm.columns import slices, with_columns
@@ -228,6 +228,11 @@ def fit_languages(
     )
 
 
+def has_letters(text: Column) -> Column:
+    """False for a text in which no language can be found: null, empty or without letters."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the model's belief in that language (0 to 1).
 
@@ -244,8 +249,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         best, score = score_texts(texts, shared.value)
         return [pa.array(names[best], pa.string()), pa.array(score, pa.float64())]
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    lowered = docs.withColumn("_lowered", F.when(letters, F.lower("text")))
+    lowered = docs.withColumn("_lowered", F.when(has_letters(F.col("text")), F.lower("text")))
     found = with_columns(lowered, "_lowered", "lang_pred string, score double", compute)
     known = F.col("_lowered").isNotNull()
     return found.withColumns(

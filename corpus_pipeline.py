@@ -19,7 +19,11 @@ from clueflow.sources.tables import read_table, reusable
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in which no language can be found: null, empty or without letters."""
-    found = language.identify_languages(docs, language.model_for(docs))
+    model = language.model_for(docs)
+    if not model.languages:
+        # Without labelled documents every language is unknown, which says nothing about a text.
+        return docs.where(language.has_letters(F.col("text")))
+    found = language.identify_languages(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

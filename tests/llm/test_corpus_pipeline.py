@@ -32,3 +32,11 @@ def test_near_copies_go_by_row_and_not_by_id(spark):
     assert kept.columns == docs.columns
     wanted = [r for r in rows if r[2] == "stays"] + [(4, text(600), "one of two")]
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(wanted, key=repr)
+
+
+def test_unlabelled_texts_with_letters_stay(spark):
+    # Invented texts.
+    rows = [(1, "the house", None), (2, "12 !?", None), (3, None, None), (4, "", None), (None, "дом", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r["text"] for r in kept.collect()} == {"the house", "дом"}
