@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clueflow.functions.columns import clean_double
@@ -217,3 +217,45 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     """One pass of Spark's quantile sketch; returns values of each column (rank error <= n/accuracy)."""
     row = df.agg(*[F.percentile_approx(clean_double(c), list(probs), accuracy).alias(c) for c in columns]).first()
     return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
+
+
+def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str, points: dict[str, float], accuracy: int = ACCURACY) -> DataFrame:
+    """Exact interpolated quantiles of each group: the group columns, and a column per name in ``points``.
+
+    One sketch per group brackets each order statistic. A sketch errs by at most one row in ``accuracy``, so three times
+    that on both sides holds the wanted rows for sure, and only about one row in 1,500 of a group is sorted. A group of at most ``accuracy``
+    rows is taken whole. Null and NaN values take no part; a group with no others gives no row.
+    """
+    rows = df.select(*groups, clean_double(value).alias("_v")).where("_v is not null")
+    margin = 3 / accuracy
+    names = list(points)
+    ends = [edge for name in names for edge in (max(0.0, points[name] - margin), min(1.0, points[name] + margin))]
+    sketched = rows.groupBy(*groups).agg(
+        F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.percentile_approx("_v", ends, 2 * accuracy).alias("_ends")
+    )
+    small = F.col("_n") <= accuracy
+    brackets = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("name"),
+                (F.lit(points[name]) * (F.col("_n") - 1)).alias("place"),
+                F.when(small, F.col("_lo")).otherwise(F.col("_ends")[2 * k]).alias("lo"),
+                F.when(small, F.col("_hi")).otherwise(F.col("_ends")[2 * k + 1]).alias("hi"),
+            )
+            for k, name in enumerate(names)
+        ]
+    )
+    tested = rows.join(sketched.select(*groups, brackets.alias("_b")), [*groups]).select(*groups, "_v", F.inline("_b"))
+    # Rows below a bracket are counted as one value, null; rows above it don't matter.
+    counts = (
+        tested.where("_v <= hi")
+        .groupBy(*groups, "name", "place", F.when(F.col("_v") >= F.col("lo"), F.col("_v")).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    order = Window.partitionBy(*groups, "name").orderBy(F.col("_v").asc_nulls_first())
+    upto = counts.withColumn("_upto", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    at = lambda place: F.min(F.when(F.col("_upto") > place, F.col("_v")))
+    low, high = at(F.floor("place")), at(F.ceil("place"))
+    share = F.first("place") - F.floor(F.first("place"))
+    found = upto.groupBy(*groups, "name").agg((low + (high - low) * share).alias("_q"))
+    return found.groupBy(*groups).agg(*[F.max(F.when(F.col("name") == name, F.col("_q"))).alias(name) for name in names])

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("game_events", "unlabeled_events", "question_labels", "model_scores", "raw_event_lines", "level_groups")
@@ -35,6 +36,8 @@ def _norm(v):
     if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
         # DuckDB returns zone-aware instants, Spark naive ones in the session zone (UTC in the tests).
         return v.tz_convert("UTC").tz_localize(None)
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
