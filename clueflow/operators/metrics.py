@@ -11,8 +11,10 @@ the curve is a cumulative sum over that small table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,35 +158,60 @@ def blend_units(wb: Column, ws: Column) -> Column:
     return wb * F.col("ub") + ws * F.col("us") + (F.lit(100) - wb - ws) * F.col("un")
 
 
-def weighting_grid() -> Column:
-    """The 1,050 weightings: w_boosted = a/20 (a < 20), w_svm = b/100 while w_boosted + w_svm < 1.
+# Weights of the first two models in hundredths: steps of 5 and of 1, and the third keeps at least 1. 1,050 in all.
+WEIGHTINGS = [(wb, ws) for wb in range(0, 100, 5) for ws in range(100 - wb)]
 
-    A literal array, so it is built once for the plan rather than per row.
+
+def blend_counts(cells: DataFrame, group: Sequence[str] = (), decimals: bool = False) -> DataFrame:
+    """Cells counted per (group, weighting ``wb`` and ``ws``, truth, exceed index) of the blended probabilities.
+
+    ``cells`` has the probabilities ``boosted``, ``svm`` and ``neural``, and ``correct``. With ``decimals`` they have four
+    decimals and are blended as whole units, so that no rounding error lifts one above a threshold. Each task adds up
+    its own cells in arrays, so only about 1,050 x 2 x 42 counts a task and group are shuffled.
     """
-    return F.array(
-        *[F.struct(F.lit(a * 5).alias("wb"), F.lit(b).alias("ws")) for a in range(20) for b in range(100 - a * 5)]
-    )
+    width = GRID_HI - GRID_LO + 2
+    thresholds = np.arange(GRID_LO, GRID_HI + 1)
+    keys = list(group)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            batch = batch.reset_index(drop=True)
+            parts = batch.groupby(keys, dropna=False).indices.items() if keys else [((), slice(None))]
+            boosted, svm, neural = (batch[m].to_numpy(dtype=np.float64) for m in ("boosted", "svm", "neural"))
+            if decimals:
+                boosted, svm, neural = (np.rint(x * PROB_SCALE).astype(np.int64) for x in (boosted, svm, neural))
+            truth = batch["correct"].to_numpy(dtype=np.int64) * width
+            for key, places in parts:
+                sums = total.setdefault(key if isinstance(key, tuple) else (key,), np.zeros((len(WEIGHTINGS), 2 * width), dtype=np.int64))
+                b, s, n, own = boosted[places], svm[places], neural[places], truth[places]
+                for k, (wb, ws) in enumerate(WEIGHTINGS):
+                    if decimals:
+                        blend, grid = wb * b + ws * s + (100 - wb - ws) * n, thresholds * PROB_SCALE
+                    else:
+                        blend, grid = wb / 100 * b + ws / 100 * s + (1.0 - wb / 100 - ws / 100) * n, thresholds / 100
+                    sums[k] += np.bincount(own + np.searchsorted(grid, blend, side="left"), minlength=2 * width)
+        for key, sums in total.items():
+            weighting, place = np.nonzero(sums)
+            found = pd.DataFrame({name: [value] * len(place) for name, value in zip(keys, key)})
+            pairs = np.array(WEIGHTINGS)[weighting]
+            yield found.assign(wb=pairs[:, 0], ws=pairs[:, 1], correct=place // width, c=GRID_LO - 1 + place % width, n=sums[weighting, place])
+
+    own = "".join(f"{name} {dict(cells.dtypes)[name]}, " for name in keys)
+    counted = cells.select(*keys, "boosted", "svm", "neural", "correct").mapInPandas(run, own + "wb int, ws int, correct int, c int, n long")
+    return counted.groupBy(*keys, "wb", "ws", "correct", "c").agg(F.sum("n").alias("n"))
+
+
+def best_blend(curve: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """(group..., wb, ws, k, macro_f1) of the highest macro F1; ties go to the lowest ``wb``, then ``ws``, then ``k``."""
+    order = F.struct(F.col("macro_f1"), (-F.col("wb")).alias("b"), (-F.col("ws")).alias("s"), (-F.col("k")).alias("t"))
+    best = curve.groupBy(*group).agg(F.max(order).alias("best")).where("best is not null")
+    return best.select(*group, (-F.col("best.b")).alias("wb"), (-F.col("best.s")).alias("ws"), (-F.col("best.t")).alias("k"), "best.macro_f1")
 
 
 def blend_search(aligned: DataFrame) -> DataFrame:
-    """(w_boosted, w_svm, w_neural, threshold, f1) for every weighting and its best threshold.
-
-    Every cell is blended under all 1,050 weightings inside one stage and immediately reduced to
-    (weighting, truth, exceed index) counts by the partial aggregate, so only about
-    1,050 x 2 x 42 count rows are shuffled, whatever the number of cells.
-    """
-    cells = aligned.select(
-        F.round(F.col("boosted") * PROB_SCALE).cast("long").alias("ub"),
-        F.round(F.col("svm") * PROB_SCALE).cast("long").alias("us"),
-        F.round(F.col("neural") * PROB_SCALE).cast("long").alias("un"),
-        "correct",
-    )
-    weighted = cells.select("ub", "us", "un", "correct", F.explode(weighting_grid()).alias("w")).select(
-        F.col("w.wb").alias("wb"), F.col("w.ws").alias("ws"), "correct",
-        blend_units(F.col("w.wb"), F.col("w.ws")).alias("u6"),
-    )
-    counts = bucket_counts(weighted, ["wb", "ws"], exceed_index(F.col("u6"), PROB_SCALE))
-    curve = curve_from_counts(counts, ["wb", "ws"], GRID_HI)
+    """(w_boosted, w_svm, w_neural, threshold, f1) for every weighting and its best threshold."""
+    curve = curve_from_counts(blend_counts(aligned, decimals=True), ["wb", "ws"], GRID_HI)
     best = best_of_curve(curve, ["wb", "ws"])
     return best.select(
         (F.col("wb").cast("double") / 100.0).alias("w_boosted"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from clueflow.operators import metrics as M
 from clueflow.plans.labels import clean_labels, clean_scores
 from clueflow.session import work_path
 from clueflow.sources.sinks import append_results_log
-from clueflow.sources.tables import reusable
+from clueflow.sources.tables import data_version, reusable
 
 MODELS = ("boosted", "svm", "neural")
 
@@ -156,9 +154,9 @@ def blend_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_search(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Best threshold and pooled macro F1 of each of 1,050 weightings; the results are appended to
     a CSV results log (with a header and run id; a rerun of the same run id adds nothing). The
-    default run id names the input folder, so reruns over the same data are idempotent."""
+    default run id changes with the files of the input tables: a rerun adds nothing, and new data is logged anew."""
     if run_id is None:
-        run_id = "blend-" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        run_id = "blend-" + data_version(spark, data_dir, ("model_scores", "question_labels"))
     results = reusable(blend_results(spark, data_dir))
     log = work_path(spark, "blend_search", fresh=False) + "/results_log"
     append_results_log(results, log, run_id)

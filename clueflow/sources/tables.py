@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clueflow.schema import CATEGORICAL, EVENT_KEY, NUMERIC
 from clueflow.session import checkpoint_root
@@ -50,3 +52,13 @@ def reusable(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def data_version(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A short text that changes with the files of the given tables: their names, sizes and times of change."""
+    version = ""
+    for name in names:
+        about = [F.col(f"_metadata.{x}") for x in ("file_name", "file_size", "file_modification_time")]
+        files = read_table(spark, data_dir, name).select(*about).distinct()
+        version += str(files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+    return hashlib.sha256(version.encode()).hexdigest()[:16]
