@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clueflow.functions.columns import clean_double
 from clueflow.operators.quantiles import exact_quantiles
+from clueflow.operators.ranking import running_sums
 from clueflow.session import work_path
 from clueflow.sources.sinks import write_table
 
@@ -42,27 +43,29 @@ def value_frequencies(df: DataFrame, cols: Sequence[str], as_text=None) -> DataF
     )
 
 
+def with_share(frequencies: DataFrame) -> DataFrame:
+    """Frequencies with ``share``, the value's part of the column's non-null rows."""
+    # One row per column.
+    totals = F.broadcast(frequencies.groupBy("column_name").agg(F.sum("count").alias("_all")))
+    return frequencies.join(totals, "column_name").withColumn("share", F.col("count") / F.col("_all")).drop("_all")
+
+
 def ranked_frequencies(df: DataFrame, cols: Sequence[str], as_text=None) -> DataFrame:
     """Value frequencies with share of the column's non-null rows and rank (count desc, value asc).
 
-    The windows are partitioned by column over already-aggregated counts: one task per column holds
-    that column's vocabulary, never its rows.
+    Ranks are counted in ranges of the sorted values, so a vocabulary of any size is ranked by many tasks.
     """
-    freq = value_frequencies(df, cols, as_text)
-    by_col = Window.partitionBy("column_name")
-    ranked = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
-    return freq.select(
-        "column_name",
-        "value",
-        F.col("count").cast("long").alias("count"),
-        (F.col("count") / F.sum("count").over(by_col)).alias("share"),
-        F.row_number().over(ranked).cast("int").alias("rank"),
-    )
+    freq = value_frequencies(df, cols, as_text).withColumn("_fewer", -F.col("count"))
+    ranked = running_sums(freq, ["_fewer", "value"], {"rank": F.lit(1)}, ["column_name"], "ranked_frequencies")
+    count, rank = F.col("count").cast("long").alias("count"), F.col("rank").cast("int").alias("rank")
+    return with_share(ranked).select("column_name", "value", count, "share", rank)
 
 
 def fit_top_values(df: DataFrame, cols: Sequence[str], n: int = 10) -> dict[str, list[str]]:
     """The ``n`` commonest non-null values of each column, ties broken by value ascending."""
-    rows = ranked_frequencies(df, cols).where(F.col("rank") <= n).select("column_name", "value", "rank").collect()
+    # Spark keeps only the first n of a task and column before they are shuffled.
+    first = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value")))
+    rows = value_frequencies(df, cols).withColumn("rank", first).where(F.col("rank") <= n).collect()
     out: dict[str, list[str]] = {c: [] for c in cols}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["rank"])):
         out[r["column_name"]].append(r["value"])
@@ -73,10 +76,8 @@ def vocabulary_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value, code): 0-based byte-order rank of each distinct non-null value, and a
     null row with the next code for columns that have nulls. Works at any vocabulary size."""
     present = unpivot_values(df, cols).groupBy("column_name", "value").agg(F.lit(1).alias("_x"))
-    ranked = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_last())
-    return present.select(
-        "column_name", "value", (F.row_number().over(ranked) - 1).cast("int").alias("code")
-    )
+    ranked = running_sums(present.withColumn("_last", F.col("value").isNull()), ["_last", "value"], {"code": F.lit(1)}, ["column_name"], "vocabulary")
+    return ranked.select("column_name", "value", (F.col("code") - 1).cast("int").alias("code"))
 
 
 def value_table(df: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def attach_values(
 
 def frequency_columns(df: DataFrame, cols: Sequence[str], suffix: str = "_freq") -> DataFrame:
     """``<c>_freq``: the share of the row's value among the column's non-null values (null stays null)."""
-    shares = value_table(ranked_frequencies(df, cols).select("column_name", "value", "share"))
+    shares = value_table(with_share(value_frequencies(df, cols)).select("column_name", "value", "share"))
     return attach_values(df, shares, cols, "share", "{}" + suffix)
 
 

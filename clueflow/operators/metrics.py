@@ -209,6 +209,40 @@ def best_blend(curve: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return best.select(*group, (-F.col("best.b")).alias("wb"), (-F.col("best.s")).alias("ws"), (-F.col("best.t")).alias("k"), "best.macro_f1")
 
 
+def _macro_f1(above: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Macro F1 from counts of predicted ones and of all cells; the last axis is the truth."""
+    fp, tp = above[..., 0], above[..., 1]
+    tn, fn = total[..., 0] - fp, total[..., 1] - tp
+    wrong = fp + fn
+    return (2 * tp / np.maximum(2 * tp + wrong, 1) + 2 * tn / np.maximum(2 * tn + wrong, 1)) / 2
+
+
+def unseen_scores(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
+    """One contender's score on each fold with the choice that is best on all others, and over all folds together.
+
+    ``counts`` has the cells per ``fold``, weighting, truth and exceed index. Ties go to the lowest weights, then threshold.
+    """
+    contender = key[0]
+    folds, at_fold = np.unique(counts["fold"], return_inverse=True)
+    pairs, at_pair = np.unique(counts[["wb", "ws"]].to_numpy(), axis=0, return_inverse=True)
+    cells = np.zeros((len(folds), len(pairs), GRID_HI - GRID_LO + 2, 2), dtype=np.int64)
+    np.add.at(cells, (at_fold, at_pair.ravel(), counts["c"] - GRID_LO + 1, counts["correct"]), counts["n"])
+    total = cells.sum(axis=2)
+    # Cells above each threshold: those whose index is at least its own.
+    above = cells[:, :, ::-1].cumsum(axis=2)[:, :, ::-1][:, :, 1:]
+    above = above[:, :, : None if contender in ("blend", "boosted") else -1]
+    found, right, everything = [], np.zeros(2, np.int64), np.zeros(2, np.int64)
+    for k, fold in enumerate(folds if len(folds) > 1 else []):
+        outside = _macro_f1(above.sum(axis=0) - above[k], (total.sum(axis=0) - total[k])[:, None])
+        pair, step = np.unravel_index(int(outside.argmax()), outside.shape)
+        mine, size = above[k, pair, step], total[k, pair]
+        found.append((int(fold), contender, pairs[pair, 0] / 100, pairs[pair, 1] / 100, (GRID_LO + step) / 100, int(size.sum()), float(_macro_f1(mine, size))))
+        right, everything = right + mine, everything + size
+    if found:
+        found.append((None, contender, None, None, None, int(everything.sum()), float(_macro_f1(right, everything))))
+    return pd.DataFrame(found, columns=["fold", "contender", "w_boosted", "w_svm", "threshold", "rows", "macro_f1"]).astype({"fold": "Int32"})
+
+
 def blend_search(aligned: DataFrame) -> DataFrame:
     """(w_boosted, w_svm, w_neural, threshold, f1) for every weighting and its best threshold."""
     curve = curve_from_counts(blend_counts(aligned, decimals=True), ["wb", "ws"], GRID_HI)

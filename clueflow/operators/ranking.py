@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clueflow.session import work_path
+from clueflow.sources.sinks import write_table
+
 ROWS_PER_BUCKET = 1 << 20
 
 
@@ -63,3 +66,30 @@ def global_rank(
 def seeded_hash(seed: int, *cols: str) -> Column:
     """A reproducible 64-bit pseudo-random key of the given columns for ``seed``."""
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+
+
+def running_sums(
+    df: DataFrame, order_by: Sequence[str], sums: dict[str, Column], partition_by: Sequence[str] = (), job: str = "running_sums"
+) -> DataFrame:
+    """``df`` with a column per name in ``sums``: the sum over all rows up to and with this one, by ``order_by`` within ``partition_by``.
+
+    Keys may be text, and a group may be of any size. Rows are dealt into ranges of (group, key) and written once, so that
+    ranges stay as they are; each range is summed on its own, and the totals of a group's earlier ranges are added.
+    Nulls come first. Rows with equal full keys follow each other in any order.
+    """
+    spark = df.sparkSession
+    dealt = df.repartitionByRange(*partition_by, *order_by).withColumn("_range", F.spark_partition_id())
+    ranges = write_table(dealt.withColumns({f"_{name}": value for name, value in sums.items()}), work_path(spark, job))
+    totals = ranges.groupBy(*partition_by, "_range").agg(*[F.sum(f"_{name}").alias(f"_{name}") for name in sums])
+    ahead = Window.partitionBy(*partition_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(
+        *[F.col(c).alias(f"_of_{c}") for c in partition_by],
+        F.col("_range").alias("_before_range"),
+        *[F.coalesce(F.sum(f"_{name}").over(ahead), F.lit(0)).alias(f"_before_{name}") for name in sums],
+    )
+    same = F.col("_range") == F.col("_before_range")
+    for c in partition_by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    inside = Window.partitionBy(*partition_by, "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    found = ranges.join(before, same, "left")
+    return found.select(*df.columns, *[(F.sum(f"_{name}").over(inside) + F.col(f"_before_{name}")).alias(name) for name in sums])

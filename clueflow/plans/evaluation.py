@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clueflow.operators import metrics as M
+from clueflow.operators.calibration import monotone_steps
+from clueflow.operators.ranking import global_rank
 from clueflow.plans.labels import clean_labels, clean_scores
 from clueflow.session import work_path
-from clueflow.sources.sinks import append_results_log
+from clueflow.sources.sinks import append_results_log, write_table
 from clueflow.sources.tables import data_version, reusable
 
 MODELS = ("boosted", "svm", "neural")
@@ -166,3 +168,46 @@ def blend_search(spark: SparkSession, data_dir: str, run_id: str | None = None)
 def best_blend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weighting whose F1 equals the best blended F1."""
     return M.best_rows(blend_results(spark, data_dir), "f1")
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored cell with its probability moved to what cells of the model's other folds with such scores came to.
+
+    Per model and fold, a monotone step function is fitted on all other folds. Below its first step the first one
+    counts; without another fold the result is null. Also writes each model's mean squared error before and after.
+    """
+    cells = reusable(scored_cells(spark, data_dir).select("model", "session_id", "q", "fold", "prob", "correct"))
+    own = cells.groupBy("model", "prob", "fold").agg(F.count(F.lit(1)).alias("n"), F.sum("correct").alias("total"))
+    every = own.groupBy("model", "prob").agg(F.sum("n").alias("all_n"), F.sum("total").alias("all_total"))
+    # A row per model, fold and different score: what the other folds say about the score.
+    asked = every.join(own.select("model", "fold").distinct(), "model").join(own, ["model", "prob", "fold"], "left")
+    without = lambda name: (F.col(f"all_{name}") - F.coalesce(F.col(name), F.lit(0))).alias(name)
+    points = asked.select("model", "fold", "prob", without("n"), without("total")).where("n > 0")
+    found = cells.join(monotone_steps(points, ["model", "fold"]), ["model", "fold"], "left")
+    place = F.greatest(F.size(F.filter("starts", lambda start: start <= F.col("prob"))), F.lit(1))
+    calibrated = F.when(F.col("starts").isNotNull(), F.element_at("values", place)).alias("calibrated")
+    base = work_path(spark, "calibrated_scores")
+    found = write_table(found.select("model", "session_id", "q", "fold", "prob", calibrated, "correct"), f"{base}/scores")
+    error = lambda name: F.avg((F.col(name) - F.col("correct")) ** 2)
+    write_table(found.groupBy("model").agg(error("prob").alias("error_before"), error("calibrated").alias("error_after")), f"{base}/errors")
+    return found
+
+
+def blend_unseen_f1(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Macro F1 of the blend and of each model on cells that their weights and threshold weren't chosen on.
+
+    Sessions are dealt into folds by their rank. For each fold, the best choice on all others is applied to it. Counts
+    per fold are added and subtracted, so the cells are read once. Rows without a fold pool all folds.
+    """
+    cells = reusable(align_predictions(spark, data_dir))
+    ranked = global_rank(cells.select("session_id").distinct(), ["session_id"])
+    cells = cells.join(ranked.select("session_id", (F.col("position") % folds).cast("int").alias("fold")), "session_id")
+    counts = M.blend_counts(cells, ["fold"], decimals=True).withColumn("contender", F.lit("blend"))
+    weights = {"boosted": (100, 0), "svm": (0, 100), "neural": (0, 0)}
+    for model, (wb, ws) in weights.items():
+        units = F.round(F.col(model) * M.PROB_SCALE).cast("long")
+        alone = M.bucket_counts(cells, ["fold"], M.exceed_index(units, M.PROB_SCALE // 100))
+        counts = counts.unionByName(alone.withColumns({"wb": F.lit(wb), "ws": F.lit(ws), "contender": F.lit(model)}))
+    fields = "fold int, contender string, w_boosted double, w_svm double, threshold double, rows long, macro_f1 double"
+    # A contender has at most folds x 1,050 x 2 x 42 counts, whatever the number of cells.
+    return counts.groupBy("contender").applyInPandas(M.unseen_scores, fields)
