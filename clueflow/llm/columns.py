@@ -44,18 +44,6 @@ def with_columns(
     return df.select(*[f"`{f.name}`" for f in kept]).mapInArrow(run, schema)
 
 
-def unused(df: DataFrame, *names: str) -> list[str]:
-    """Names for helper columns: each of ``names`` with as many underscores as it takes to differ from the columns of ``df``."""
-    taken = {c.lower() for c in df.columns}
-    found = []
-    for name in names:
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        found.append(name)
-    return found
-
-
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet to the cluster's shared folder, and read from there."""
     path = work_path(df.sparkSession, "llm", job)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clueflow.llm.columns import slices, with_columns
+from clueflow.llm.names import unused
 from clueflow.llm.words import byte_class, find_spans, mix, span_hashes, text_chunks
 from clueflow.sources.tables import read_table
 
@@ -54,25 +55,39 @@ def vocabulary_pieces(path: str) -> tuple[bytes, ...]:
 
 
 class Trie(NamedTuple):
-    """``step[node, byte]`` gives the next node, 0 if there is none; ``piece[node]`` is -1 inside a piece."""
+    """Nodes are numbered by depth, then by prefix, so a node's children follow each other.
 
-    step: np.ndarray
+    ``bits`` marks in four words of 64 bits which bytes lead on, and ``before`` is the number of the child
+    before each word's first one. ``piece[node]`` is -1 inside a piece. Every Python worker keeps this, so it is small.
+    """
+
+    bits: np.ndarray
+    before: np.ndarray
     piece: np.ndarray
 
+    def step(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The next node, 0 if there is none."""
+        word, bit = byte >> 6, np.uint64(1) << (byte & 63).astype(np.uint64)
+        marks = self.bits[node, word]
+        found = self.before[node, word] + np.bitwise_count(marks & (bit - np.uint64(1))) + 1
+        return np.where(marks & bit, found, 0)
+
 
 @cache
 def piece_trie(pieces: tuple[bytes, ...]) -> Trie:
-    nodes: dict[bytes, int] = {b"": 1}
-    for piece in pieces:
-        for end in range(1, len(piece) + 1):
-            nodes.setdefault(piece[:end], len(nodes) + 1)
-    step = np.zeros((len(nodes) + 1, 256), dtype=np.int32)
+    prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)}, key=lambda x: (len(x), x))
+    nodes = {prefix: k + 1 for k, prefix in enumerate(prefixes)}
+    bits = np.zeros((len(nodes) + 1, 4), dtype=np.uint64)
+    before = np.zeros((len(nodes) + 1, 4), dtype=np.int32)
     for prefix, node in nodes.items():
         if prefix:
-            step[nodes[prefix[:-1]], prefix[-1]] = node
+            parent, (word, bit) = nodes[prefix[:-1]], divmod(prefix[-1], 64)
+            if not bits[parent, word]:
+                before[parent, word] = node - 1
+            bits[parent, word] |= np.uint64(1 << bit)
     ends = np.full(len(nodes) + 1, -1, dtype=np.int32)
     ends[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
-    return Trie(step, ends)
+    return Trie(bits, before, ends)
 
 
 def lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, trie: Trie) -> Iterator[tuple]:
@@ -80,9 +95,9 @@ def lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, trie: Trie) ->
     length = end - start
     for first in range(int(length.max(initial=0))):
         words = np.flatnonzero(length > first)
-        node = np.ones(len(words), dtype=np.int32)
+        node = np.ones(len(words), dtype=np.int64)
         for last in range(first, first + LONGEST_PIECE):
-            node = trie.step[node, data[start[words] + last]]
+            node = trie.step(node, data[start[words] + last])
             alive = node > 0
             words, node = words[alive], node[alive]
             if not len(words):
@@ -233,28 +248,28 @@ def has_letters(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the model's belief in that language (0 to 1).
+def identify_languages(docs: DataFrame, model: LanguageModel, names: Sequence[str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, the model's belief in that language (0 to 1), or columns of other ``names``.
 
     Only ``text`` is read. A null, empty or letterless text, or a model without languages, gives ``und``
     and 0. Equal scores go to the language that sorts first. Columns named like the new ones are replaced.
     """
     spark = docs.sparkSession
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns(dict(zip(names, (F.lit(UNKNOWN), F.lit(0.0)))))
     shared = spark.sparkContext.broadcast(model)
-    names = np.array(model.languages, dtype=object)
+    languages = np.array(model.languages, dtype=object)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         best, score = score_texts(texts, shared.value)
-        return [pa.array(names[best], pa.string()), pa.array(score, pa.float64())]
-
-    lowered = docs.withColumn("_lowered", F.when(has_letters(F.col("text")), F.lower("text")))
-    found = with_columns(lowered, "_lowered", "lang_pred string, score double", compute)
-    known = F.col("_lowered").isNotNull()
-    return found.withColumns(
-        {"lang_pred": F.when(known, F.col("lang_pred")).otherwise(UNKNOWN), "score": F.when(known, F.col("score")).otherwise(0.0)}
-    ).drop("_lowered")
+        return [pa.array(languages[best], pa.string()), pa.array(score, pa.float64())]
+
+    (lowered,) = unused(docs, "lowered")
+    texts = docs.withColumn(lowered, F.when(has_letters(F.col("text")), F.lower("text")))
+    found = with_columns(texts, lowered, f"`{names[0]}` string, `{names[1]}` double", compute)
+    known = F.col(lowered).isNotNull()
+    values = [F.when(known, F.col(name)).otherwise(other) for name, other in zip(names, (UNKNOWN, 0.0))]
+    return found.withColumns(dict(zip(names, values))).drop(lowered)
 
 
 def held_out() -> F.Column:

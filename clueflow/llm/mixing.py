@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clueflow.llm.names import unused
 from clueflow.sources.tables import read_table, reusable
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -163,10 +164,14 @@ def document_copies(sizes: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it; all columns stay as they are."""
-    copies = document_copies(reusable(document_sizes(docs))).groupBy("place").agg(F.max("copies").alias("_copies"))
-    placed = docs.withColumn("_place", place()).join(copies.withColumnRenamed("place", "_place"), "_place")
-    repeated = placed.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    """The rows of ``docs``, each as often as the mix takes it; all columns stay as they are.
+
+    Rows with a null or wordless text are kept once. Repeated rows count one by one, and null sources are one source.
+    """
+    copies, at, copy = unused(docs, "copies", "place", "copy")
+    taken = document_copies(reusable(document_sizes(docs))).groupBy(F.col("place").alias(at)).agg(F.max("copies").alias(copies))
+    placed = docs.withColumn(at, place()).join(taken, at)
+    repeated = placed.where(F.col(copies) > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -17,6 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clueflow.llm.names import unused
 from clueflow.sources.tables import read_table
 
 # Certain kinds, in report order. Possessive quantifiers and look-behinds keep the search linear: a match
@@ -179,24 +180,26 @@ def _named(kind: str, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
-def find_personal_data(docs: DataFrame, weights: dict[str, list[float]]) -> DataFrame:
-    """``docs`` with ``spans``: structs of ``kind``, ``start`` and ``end`` in code points, end exclusive.
+def find_personal_data(docs: DataFrame, weights: dict[str, list[float]], name: str = "spans") -> DataFrame:
+    """``docs`` with ``spans`` (or another ``name``): structs of ``kind``, ``start`` and ``end`` in code points, end exclusive.
 
     They are ordered by kind (certain kinds first) and start. A null or empty text has none. A column
-    called ``spans`` is replaced. Kinds may overlap, spans of one kind do not.
+    of that name is replaced. Kinds may overlap, spans of one kind do not.
     """
     text = F.coalesce("text", F.lit(""))
     certain = [_named(kind, _certain(text, kind)) for kind in PATTERNS]
     decided = [_named(kind, _decided(text, kind, weights[kind])) for kind in CANDIDATES]
-    return docs.withColumn("spans", F.concat(*certain, *decided))
+    return docs.withColumn(name, F.concat(*certain, *decided))
 
 
 def redact(docs: DataFrame, weights: dict[str, list[float]]) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
-    Where spans overlap, the first one counts. ``n_chars``, if there is such a column, follows the text.
+    Where spans overlap, the first one counts. ``n_chars``, if there is such a column, follows the text. Null and empty
+    texts stay as they are, repeated rows are treated alike, and all other columns are kept.
     """
     text = F.col("text")
+    (spans,) = unused(docs, "spans")
 
     def cut(state: Column, span: Column) -> Column:
         between = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
@@ -206,11 +209,11 @@ def redact(docs: DataFrame, weights: dict[str, list[float]]) -> DataFrame:
         )
         return F.when(span["start"] < state["at"], state).otherwise(longer)
 
-    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     begin = F.struct(F.lit(0).cast("long").alias("at"), F.expr("cast(array() as array<string>)").alias("done"))
     rest = lambda state: F.concat(F.array_join(state["done"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.char_length(text)))
-    clean = F.when(F.size("spans") > 0, F.aggregate(by_start, begin, cut, rest)).otherwise(text)
-    marked = find_personal_data(docs, weights).withColumn("text", clean)
+    clean = F.when(F.size(spans) > 0, F.aggregate(by_start, begin, cut, rest)).otherwise(text)
+    marked = find_personal_data(docs, weights, spans).withColumn("text", clean)
     if "n_chars" in docs.columns:
         marked = marked.withColumn("n_chars", F.char_length("text").cast("long"))
     return marked.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clueflow.llm.columns import slices, stored, unused, with_columns
+from clueflow.llm.columns import slices, stored, with_columns
+from clueflow.llm.names import unused
 from clueflow.llm.words import ALNUM, find_spans, text_chunks
 from clueflow.sources.tables import read_table
 

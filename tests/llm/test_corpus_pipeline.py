@@ -40,3 +40,28 @@ def test_unlabelled_texts_with_letters_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert {r["text"] for r in kept.collect()} == {"the house", "дом"}
+
+
+HELPERS = ("lang_pred", "score", "lowered", "set_id", "n_shingles", "wordless", "spans", "_copies", "copies", "place", "copy", "row", "rows")
+
+
+def test_all_stages_run_on_odd_rows_and_keep_other_columns(spark):
+    # Invented texts and data, with columns named like those that the stages use themselves.
+    texts = [text(0), text(0) + " more", text(100), text(200) + " write to me@x.org", None, "", "12 !?", text(100), "word7"]
+    rows = [(k if k < 7 else None, t, ("en", "de")[k % 2], ("a", None)[k % 3 == 0], *[f"{name}{k}" for name in HELPERS]) for k, t in enumerate(texts)]
+    fields = "doc_id long, text string, lang string, source string" + "".join(f", {name} string" for name in HELPERS)
+    for docs in (spark.createDataFrame(rows, fields), spark.createDataFrame([], fields)):
+        empty = docs.isEmpty()
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            out = stage(spark, docs, "").cache()
+            assert out.columns == docs.columns, name
+            for row in out.collect():
+                values = {row[h].removeprefix(h) for h in HELPERS}
+                assert len(values) == 1, name
+            docs = out
+        left = [r["text"] for r in docs.collect()]
+        if not empty:
+            assert None not in left and "12 !?" not in left
+            assert not any("me@x.org" in x for x in left)
+        tokens = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+        assert tokens.columns == ["doc_id", "source", "ids"] and tokens.count() == len(left)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -206,3 +208,19 @@ def test_rare_languages_are_learned_beside_a_large_one(spark):
     pieces = language.vocabulary_pieces(os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY))
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), pieces, fit_rows=10)
     assert model.languages == ["en", *(f"x{c}" for c in "abcdefgh")]
+
+
+def test_word_likelihoods_sum_all_segmentations():
+    source = random.Random(1)
+    letters = "abé"
+    pieces = sorted({b for x in letters for b in (bytes([c]) for c in x.encode())} | {"".join(source.choices(letters, k=n)).encode() for n in (2, 2, 3, 3, 4)})
+    table = np.array([[source.random() / 4, source.random() / 4] for _ in pieces])
+    words = ["".join(source.choices(letters, k=n)).encode() for n in (1, 2, 5, 7, 7)]
+
+    def total(word: bytes, k: int) -> float:
+        return sum(p[k] * (total(word[len(x) :], k) if word != x else 1.0) for x, p in zip(pieces, table) if word.startswith(x))
+
+    data = np.frombuffer(b"".join(words), dtype=np.uint8)
+    ends = np.cumsum([len(w) for w in words])
+    found = language.word_likelihoods(data, ends - [len(w) for w in words], ends, language.piece_trie(tuple(pieces)), table)
+    np.testing.assert_allclose(np.exp(found), [[total(w, k) for k in (0, 1)] for w in words], rtol=1e-9)
