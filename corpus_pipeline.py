@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clueflow.llm import bpe, jaccard, language, mixing, personal_data
 from clueflow.llm.columns import stored
+from clueflow.llm.names import unused
 from clueflow.sources.tables import read_table, reusable
 
 
@@ -23,8 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         # Without labelled documents every language is unknown, which says nothing about a text.
         return docs.where(language.has_letters(F.col("text")))
-    found = language.identify_languages(docs, model)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    names = unused(docs, "lang_pred", "score")
+    found = language.identify_languages(docs, model, names)
+    return found.where(F.col(names[0]) != language.UNKNOWN).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +47,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     if mixed.isEmpty():
         return kept
     # Some rows of these ids go and others stay, so their texts decide.
-    own = jaccard.set_ids(docs.join(sent(mixed), "doc_id", "left_semi"))
-    own = own.join(rows.where("not stays").select("doc_id", "set_id"), ["doc_id", "set_id"], "left_anti")
+    packed = docs.join(sent(mixed), "doc_id", "left_semi").select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    own = jaccard.set_ids(packed).join(rows.where("not stays").select("doc_id", "set_id"), ["doc_id", "set_id"], "left_anti")
     wordless = F.when(F.col("set_id").isNull(), F.monotonically_increasing_id())
-    return kept.union(own.withColumn("wordless", wordless).dropDuplicates(["doc_id", "set_id", "wordless"]).select(*docs.columns))
+    return kept.union(own.withColumn("wordless", wordless).dropDuplicates(["doc_id", "set_id", "wordless"]).select("row.*"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
