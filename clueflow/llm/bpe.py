@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clueflow.llm.columns import slices, with_columns
+from clueflow.llm.columns import released, slices, with_columns
 from clueflow.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -125,7 +125,7 @@ def count_words(docs: DataFrame, definition: str) -> DataFrame:
                     counts.clear()
         yield _count_rows(counts)
 
-    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(released(run), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @cache
@@ -160,7 +160,7 @@ def word_table(docs: DataFrame, path: str, table_words: int = TABLE_WORDS) -> Wo
             ids = encode_words(batch.column("word").to_pylist(), definition)
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids.values(), pa.binary())], ["word", "ids"])
 
-    table = common.select("word").mapInArrow(run, "word string, ids binary").toArrow()
+    table = common.select("word").mapInArrow(released(run), "word string, ids binary").toArrow()
     return WordTable(definition, dict(zip(table["word"].to_pylist(), table["ids"].to_pylist())))
 
 

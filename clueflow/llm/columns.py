@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -20,6 +21,23 @@ def slices(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Itera
         yield batch.slice(first, rows)
 
 
+def released(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` for ``mapInArrow``, giving memory back at the end of a task.
+
+    Python workers are kept between tasks, and allocators keep what was freed: about 100 MB a worker after a task on
+    texts, beside executors that need the memory for other stages.
+    """
+
+    def task(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return task
+
+
 def with_columns(
     df: DataFrame, source: str, fields: str, compute: Callable[[pa.Array], list[pa.Array]]
 ) -> DataFrame:
@@ -41,7 +59,7 @@ def with_columns(
                 )
 
     schema = StructType([f for f in kept if f.name in passed] + list(new))
-    return df.select(*[f"`{f.name}`" for f in kept]).mapInArrow(run, schema)
+    return df.select(*[f"`{f.name}`" for f in kept]).mapInArrow(released(run), schema)
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clueflow.llm.columns import slices, stored, with_columns
+from clueflow.llm.columns import released, slices, stored, with_columns
 from clueflow.llm.components import connected_components
 from clueflow.llm.words import mix, shingle_set, text_chunks, words_of
 from clueflow.sources.tables import read_table, reusable
@@ -126,7 +126,7 @@ def _front_tokens(texts: DataFrame, share: float) -> DataFrame:
                     ["token", "set_id", "shared", "needed"],
                 )
 
-    return texts.select("text").mapInArrow(run, "token long, set_id long, shared int, needed int")
+    return texts.select("text").mapInArrow(released(run), "token long, set_id long, shared int, needed int")
 
 
 def _with_partners(texts: DataFrame, share: float = 0.1) -> DataFrame:
@@ -162,7 +162,7 @@ def _reordered_front(sets: DataFrame, share: float) -> DataFrame:
                 columns = [np.concatenate(x) for x in (tokens, owners, needs)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["token", "set_id", "needed"])
 
-    return sets.select("set_id", "shingles").mapInArrow(run, "token long, set_id long, needed int")
+    return sets.select("set_id", "shingles").mapInArrow(released(run), "token long, set_id long, needed int")
 
 
 def _groups(sets: DataFrame, share: float = 0.2) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clueflow.llm.columns import slices, with_columns
+from clueflow.llm.columns import released, slices, with_columns
 from clueflow.llm.names import unused
 from clueflow.llm.words import byte_class, find_spans, mix, span_hashes, text_chunks
 from clueflow.sources.tables import read_table
@@ -203,7 +203,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
                     )
 
     lowered = texts.select("lang", F.lower("text").alias("text"))
-    found = lowered.mapInArrow(run, "lang string, word binary, count long")
+    found = lowered.mapInArrow(released(run), "lang string, word binary, count long")
     return found.groupBy("lang", "word").agg(F.sum("count").alias("count"))
 
 

@@ -7,7 +7,7 @@ never turned into Python strings. Separators are ASCII, which makes byte positio
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -61,7 +61,8 @@ def _byte_values(lower: bool) -> np.ndarray:
     return mix(codes + np.uint64(_STEP))
 
 
-@cache
+# Two tables a size; those of a very long text go when the next size comes.
+@lru_cache(2)
 def _powers(bits: int, inverse: bool) -> np.ndarray:
     factor = pow(_STEP, -1, 1 << 64) if inverse else _STEP
     table = np.full(1 << bits, factor, dtype=np.uint64)
