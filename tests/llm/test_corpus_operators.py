@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -133,3 +136,45 @@ def test_shared_passages_are_found_behind_frequent_phrases(spark):
     docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
     found = {r["doc_id"]: (r["start_word"], r["end_word"], r["source_id"]) for r in passages.shared_passages(docs).collect()}
     assert found == {100: (100, 160, 100), 101: (100, 160, 100)}
+
+
+@pytest.mark.parametrize("earlier", [1, 8])
+def test_shared_passages_are_found_behind_part_copies(spark, earlier):
+    # Invented texts: each passage of 52 words is in two texts, its first 40 and its last 40 words in earlier ones too.
+    texts, later = [], []
+    for k in range(30):
+        passage = invented(500 + k, 52)
+        for j in range(earlier):
+            for part in (passage[:40], passage[-40:]):
+                texts.append(invented(len(texts), 60) + part + invented(9000 + len(texts), 60))
+        later += [(passage + invented(20_000 + k, 80)), (invented(30_000 + k, 80) + passage)]
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts + later)]
+    found = {r["doc_id"] for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == set(range(len(texts), len(rows)))
+
+
+def brute_passages(texts: dict[int, str]) -> set[int]:
+    """Ids of all texts that have 46 shingles in a row of which another text has 41 in such a run too."""
+    codes: dict[tuple, int] = {}
+    runs, holders = {}, defaultdict(set)
+    for k, text in texts.items():
+        words = [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", text)]
+        runs[k] = np.array([codes.setdefault(tuple(words[j : j + 5]), len(codes)) for j in range(len(words) - 4)], dtype=int)
+        for code in set(runs[k].tolist()):
+            holders[code].add(k)
+    found = set()
+    for k, mine in runs.items():
+        common = Counter(j for code in mine.tolist() for j in holders[code] if j > k)
+        for j, times in common.items():
+            if times >= 41 and (k not in found or j not in found):
+                if passages.similar_stretch(mine, runs[j]) and passages.similar_stretch(runs[j], mine):
+                    found |= {k, j}
+    return found
+
+
+def test_shared_passages_equal_brute_force(spark, sf01):
+    docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "text")
+    wanted = brute_passages({r["doc_id"]: r["text"] for r in docs.where("text is not null").collect()})
+    found = {r["doc_id"] for r in passages.shared_passages(docs).collect()}
+    assert len(found & wanted) >= 0.95 * len(wanted) > 0
+    assert found <= wanted
