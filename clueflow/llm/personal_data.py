@@ -12,7 +12,7 @@ any input size, reach the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,28 +48,77 @@ GAZETTEER = (
     "password", "passwd", "pwd", "secret", "token", "key", "apikey", "api_key", "credential", "akia",
 )
 BEFORE = 16
-SPANS = "cast(array() as array<struct<start:bigint,end:bigint,found:string>>)"
+SPAN = "struct<start:bigint,end:bigint,found:string,lead:string>"
 VOTES = 3
+# Running totals are taken in parts of so many values, and long texts are cut in blocks of so many characters, so that
+# neither is copied or read from its start again for every match.
+PART = 128
+BLOCK = 4096
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values`` (whole numbers from 0), all those before it combined, 0 for the first.
+
+    ``combine`` adds two numbers or takes the larger one. Each part has its own totals, which then continue the last part's.
+    """
+    zero = F.array(F.lit(0).cast("long"))
+    grow = lambda totals, value: F.concat(totals, F.array(combine(F.element_at(totals, -1), value)))
+
+    def joined(parts: Column) -> Column:
+        begins = F.aggregate(parts, zero, lambda totals, part: grow(totals, F.element_at(part, -1)))
+        own = lambda part, begin: F.transform(F.slice(part, 1, F.size(part) - 1), lambda total: combine(begin, total))
+        return F.flatten(F.zip_with(parts, F.slice(begins, 1, F.size(parts)), own))
+
+    def parted(all_values: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.floor(F.size(all_values) / PART).cast("int"))
+        return F.transform(firsts, lambda k: F.aggregate(F.slice(all_values, k * PART + 1, F.lit(PART)), zero, grow))
+
+    return bound(bound(values, parted), joined)
+
+
+def text_between(blocks: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` (exclusive) of a text that is cut into ``blocks``."""
+    first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+    begin, stop = (start % BLOCK + 1).cast("int"), (end % BLOCK).cast("int")
+    block = lambda k: F.coalesce(F.get(blocks, k), F.lit(""))
+    middle = F.array_join(F.slice(blocks, first + 2, last - first - 1), "")
+    apart = F.concat(F.substring(block(first), begin, F.lit(BLOCK)), middle, F.substring(block(last), F.lit(1), stop))
+    return F.when(first == last, F.substring(block(first), begin, (end - start).cast("int"))).otherwise(apart)
 
 
 def spans_of(text: Column, kind: str, pattern: str) -> Column:
-    """All matches in ``text`` as structs of ``start``, ``end`` (code points) and ``found``.
+    """All matches in ``text`` as structs of ``start``, ``end`` (code points), ``found`` and ``lead``.
 
-    The lengths of the pieces between matches and of the matches themselves add up to the positions.
+    The lengths of the pieces between matches and of the matches themselves add up to the positions. ``lead`` holds
+    the last ``BEFORE`` characters before a match.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.transform(F.split(text, pattern, -1), F.char_length), 1, F.size(found))
-    pairs = F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+    pieces = F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    length = lambda piece: (F.char_length(piece["gap"]) + F.char_length(piece["match"])).cast("long")
+
+    def placed(known: Column) -> Column:
+        def span(piece: Column, k: Column) -> Column:
+            start = F.get(known["begins"], k) + F.char_length(piece["gap"])
+            # Two matches and the text between them are longer than BEFORE.
+            one, two = F.get(known["pieces"], k - 1), F.get(known["pieces"], k - 2)
+            near = F.concat_ws("", two["match"], one["gap"], one["match"], piece["gap"])
+            return F.struct(
+                start.alias("start"),
+                (start + F.char_length(piece["match"])).alias("end"),
+                piece["match"].alias("found"),
+                F.right(near, F.lit(BEFORE)).alias("lead"),
+            )
 
-    def place(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
-        end = start + F.char_length(pair["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return F.transform(known["pieces"], span)
 
-    none = F.struct(F.lit(0).cast("long").alias("at"), F.expr(SPANS).alias("spans"))
-    placed = F.aggregate(pairs, none, place, lambda state: state["spans"])
-    return F.when(text.rlike(HINTS[kind]), placed).otherwise(F.expr(SPANS))
+    begins = lambda them: F.struct(them.alias("pieces"), running(F.transform(them, length), lambda a, b: a + b).alias("begins"))
+    return F.when(text.rlike(HINTS[kind]), bound(bound(pieces, begins), placed)).otherwise(F.expr(f"cast(array() as array<{SPAN}>)"))
 
 
 def digits_of(found: Column) -> Column:
@@ -95,9 +144,9 @@ def is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def votes(kind: str, text: Column, span: Column) -> Column:
+def votes(kind: str, span: Column) -> Column:
     """The labelers' votes on a candidate as bits: shape 1, gazetteer 2, context 4."""
-    lead = F.substring(text, F.greatest(span["start"] - BEFORE + 1, F.lit(1)).cast("int"), F.least(span["start"], F.lit(BEFORE)).cast("int"))
+    lead = span["lead"]
     near = F.lower(F.concat(lead, F.substring(span["found"], 1, 4)))
     shape = span["found"].rlike(LIKELY[kind])
     named = near.rlike(r"(?:^|[^a-z])(?:" + "|".join(GAZETTEER) + ")")
@@ -149,7 +198,7 @@ def fit_classifier(counts: Mapping[int, int], rounds: int = 300) -> list[float]:
 
 def _vote_rows(text: Column, kind: str) -> Column:
     def row(span: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), votes(kind, text, span).alias("votes"))
+        return F.struct(F.lit(kind).alias("kind"), votes(kind, span).alias("votes"))
 
     return F.transform(spans_of(text, kind, CANDIDATES[kind]), row)
 
@@ -170,7 +219,7 @@ def _decided(text: Column, kind: str, weights: list[float]) -> Column:
     bias, *each = weights
 
     def is_real(span: Column) -> Column:
-        cast = votes(kind, text, span)
+        cast = votes(kind, span)
         return sum((w * F.getbit(cast, F.lit(k)) for k, w in enumerate(each)), F.lit(bias)) > 0
 
     return F.filter(spans_of(text, kind, CANDIDATES[kind]), is_real)
@@ -195,24 +244,26 @@ def find_personal_data(docs: DataFrame, weights: dict[str, list[float]], name: s
 def redact(docs: DataFrame, weights: dict[str, list[float]]) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
-    Where spans overlap, the first one counts. ``n_chars``, if there is such a column, follows the text. Null and empty
-    texts stay as they are, repeated rows are treated alike, and all other columns are kept.
+    Spans that overlap are replaced as one, by the kind of the first. ``n_chars``, if there is such a column, follows the
+    text. Null and empty texts stay as they are, repeated rows are treated alike, and all other columns are kept.
     """
     text = F.col("text")
     (spans,) = unused(docs, "spans")
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def cut(state: Column, span: Column) -> Column:
-        between = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        longer = F.struct(
-            span["end"].alias("at"),
-            F.concat(state["done"], F.array(between, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))).alias("done"),
-        )
-        return F.when(span["start"] < state["at"], state).otherwise(longer)
+    def replaced(known: Column) -> Column:
+        def piece(span: Column, k: Column) -> Column:
+            done = F.get(known["done"], k)
+            label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] < done, "").otherwise(F.concat(text_between(known["blocks"], done, span["start"]), label))
 
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.expr("cast(array() as array<string>)").alias("done"))
-    rest = lambda state: F.concat(F.array_join(state["done"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.char_length(text)))
-    clean = F.when(F.size(spans) > 0, F.aggregate(by_start, begin, cut, rest)).otherwise(text)
+        rest = text_between(known["blocks"], F.array_max(F.transform(known["spans"], lambda s: s["end"])), F.char_length(text).cast("long"))
+        return F.concat(F.array_join(F.transform(known["spans"], piece), ""), rest)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    done = lambda them: running(F.transform(them, lambda s: s["end"]), F.greatest)
+    known = bound(by_start, lambda them: F.struct(them.alias("spans"), done(them).alias("done"), blocks.alias("blocks")))
+    clean = F.when(F.size(spans) > 0, bound(known, replaced)).otherwise(text)
     marked = find_personal_data(docs, weights, spans).withColumn("text", clean)
     if "n_chars" in docs.columns:
         marked = marked.withColumn("n_chars", F.char_length("text").cast("long"))

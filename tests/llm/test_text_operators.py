@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -112,6 +113,26 @@ def test_redaction_finds_introduced_secrets(spark):
     assert clean[0]["lang"] == "old"
 
 
+def test_overlapping_spans_are_replaced_as_one(spark):
+    # Made-up credential that is also the name in a mail address.
+    docs = table(spark, ["token = 24be64439e3e49cf46b2d7c9@mail.example and more"])
+    clean = personal_data.redact(docs, personal_data.train_labelers(docs)).first()
+    assert clean["text"] == "token = [SECRET] and more"
+
+
+def test_texts_with_thousands_of_addresses(spark):
+    # Made-up addresses; the characters outside ASCII and outside the basic plane count as one each.
+    parts = [f"é😀 name{k}@mail{k}.example,\n" for k in range(16_000)]
+    docs = table(spark, ["".join(parts), "😀" * 4096 + " a@b.c", "x" * 4090 + " a@b.c" + "y" * 9000 + " a@b.c"])
+    weights = {kind: [-9.0, 0.0, 0.0, 0.0] for kind in personal_data.CANDIDATES}
+    before = time.monotonic()
+    many = personal_data.find_personal_data(docs, weights).orderBy("doc_id").first()["spans"]
+    assert [(s["start"], s["end"]) for s in many] == [m.span() for m in re.finditer(r"name[^,]+", "".join(parts))]
+    clean = [r["text"] for r in personal_data.redact(docs, weights).orderBy("doc_id").collect()]
+    assert clean == ["é😀 [EMAIL],\n" * 16_000, "😀" * 4096 + " [EMAIL]", "x" * 4090 + " [EMAIL] [EMAIL]"]
+    assert time.monotonic() - before < 30
+
+
 def test_long_secrets_are_found_whole(spark):
     # Made-up credentials: over 128 characters, and with the first digit or letter far from the start.
     secrets = ["24be64439e3e49cf" * 16, "a" * 90 + "7", "7" * 90 + "a", "k3" * 50_000]
