@@ -55,6 +55,17 @@ def test_jaccard_links_equal_brute_force(spark, monkeypatch, block_rows):
     assert found == brute_links(texts)
 
 
+def test_chained_texts_are_not_compared_as_one_group(spark, monkeypatch):
+    """Made-up texts that each share a third with the next one, and no two of which are similar."""
+    part = lambda kind, k: [f"{kind}{k}x{n}" for n in range(40)]
+    texts = [" ".join(part("link", k) + part("own", k)[:30] + part("link", k + 1)) for k in range(600)]
+    compared, compare = [], jaccard.similar_sets
+    monkeypatch.setattr(jaccard, "similar_sets", lambda sets, groups: compared.append(groups) or compare(sets, groups))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert all(r["doc_id"] == r["component_id"] for r in jaccard.link_documents(docs).collect())
+    assert all(r["count"] <= jaccard.BLOCK_ROWS for r in compared[0].groupBy("component").count().collect())
+
+
 def test_jaccard_links_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.link_documents(docs).count() == 0
