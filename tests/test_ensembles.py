@@ -64,6 +64,16 @@ def test_blend_counts_equal_a_plain_search(spark, decimals):
         assert (-best[p]["macro_f1"], best[p]["wb"], best[p]["ws"], best[p]["k"]) == wanted
 
 
+def test_features_are_written_once_a_segment(spark, tmp_path):
+    labels = spark.createDataFrame([(1, "a", q, q % 2) for q in range(1, 7)] + [(2, "a", 1, 1), (3, "b", 9, 0)], "session_id long, level_group string, q int, correct int")
+    features = spark.createDataFrame([(1, "a", [1.0, 2.0]), (2, "a", [3.0, 4.0]), (2, "b", [5.0, 6.0])], "session_id long, level_group string, plain array<double>")
+    found = ensembles.examples(labels, features, f"{tmp_path}/rows")
+    columns = ["session_id", "level_group", "q", "correct", "plain"]
+    wanted = labels.join(features, ["session_id", "level_group"])
+    assert sorted(found.select(columns).collect()) == sorted(wanted.select(columns).collect())
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 2
+
+
 @pytest.fixture(scope="module")
 def scored(spark, sf001):
     return ensembles.ensemble_cv(spark, sf001).toPandas()
