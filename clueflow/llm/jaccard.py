@@ -4,11 +4,9 @@ Two similar sets share tokens near the front under *every* total order of the to
 applies that to another order, and only what passes all of them is compared:
 
 1. By one hash order, a text needs enough front tokens that some other text also has in front.
-2. By a second hash order, the same among the texts that are left, with a longer front.
-3. By frequency among those front tokens, rarest first, similar texts still share a front token. Texts
-   chained by such tokens form a group; similar texts are always in one group.
-4. Large groups are chained anew by the tokens of whole texts. Most chains of texts that only have a part in common
-   break there, so groups don't grow together as the corpus grows.
+2. By frequency among all tokens of the texts that are left, rarest first, similar texts share a front token.
+   Texts chained by such tokens form a group; similar texts are always in one group. As whole texts count, most
+   texts that only have a part in common are not chained, so groups don't grow together as the corpus grows.
 
 Groups are then compared exactly in blocks of bounded size. Equal sets are joined once, as one set.
 """
@@ -148,65 +146,24 @@ def _with_partners(texts: DataFrame, share: float = 0.1) -> DataFrame:
     )
 
 
-def _reordered_front(sets: DataFrame, share: float) -> DataFrame:
-    """Front tokens of each set by the second hash order."""
+def _groups(sets: DataFrame) -> DataFrame:
+    """``node`` (a set) and ``component``: similar sets are in one component.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners, needs, tokens = [], [], []
-            for set_id, found in zip(batch.column("set_id").to_numpy(), batch.column("shingles")):
-                order = np.sort(mix(found.values.to_numpy().view(np.uint64) ^ np.uint64(0x5851F42D4C957F2D)))
-                length, needed = front(len(order), share)
-                tokens.append(order[:length].view(np.int64))
-                owners.append(np.full(length, set_id))
-                needs.append(np.full(length, needed, dtype=np.int32))
-            if tokens:
-                columns = [np.concatenate(x) for x in (tokens, owners, needs)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["token", "set_id", "needed"])
-
-    return sets.select("set_id", "shingles").mapInArrow(released(run), "token long, set_id long, needed int")
-
-
-def _chained(tokens: DataFrame) -> DataFrame:
-    """``node`` (a set) and ``component`` from each set's ``token`` rows, ``needed`` of which any similar set has too."""
-    common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times"), F.min("set_id").alias("first")).where("times > 1")
-    mine = Window.partitionBy("set_id")
+    A similar set has all but a few of the tokens that a set shares with any others, so the two have one among the
+    rarest in common. Only sets that both have a token among their rarest are chained by it.
+    """
+    needed = F.ceil(F.size("shingles") * PART / WHOLE).cast("int").alias("needed")
+    tokens = sets.select("set_id", needed, F.explode("shingles").alias("token"))
+    token, mine = Window.partitionBy("token"), Window.partitionBy("set_id")
     rarest = (
-        tokens.join(common, "token")
+        tokens.withColumn("times", F.count(F.lit(1)).over(token).cast("int"))
+        .where("times > 1")
         .withColumn("met", F.count(F.lit(1)).over(mine))
         .withColumn("place", F.row_number().over(mine.orderBy("times", "token")))
         .where("place <= met - needed + 1")
     )
-    return connected_components(rarest.select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct())
-
-
-def _groups(sets: DataFrame, share: float = 0.2) -> DataFrame:
-    """``node`` (a set) and ``component``: similar sets are in one component."""
-    return _chained(_reordered_front(sets, share))
-
-
-def _split_groups(sets: DataFrame, groups: DataFrame, most: int = BLOCK_ROWS) -> DataFrame:
-    """``groups`` with those of more than ``most`` sets split where no similar sets can be on both sides.
-
-    All tokens of a set count here, and only those that it shares within its group. What a split leaves is split again
-    for as long as that halves the sets in large groups.
-    """
-    before = None
-    while True:
-        groups = reusable(groups)
-        large = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > most)
-        now = large.agg(F.sum("members")).first()[0] or 0
-        if not now or (before and 2 * now > before):
-            return groups
-        before = now
-        # From files Spark knows the size, and sends few members to the sets instead of shuffling all sets.
-        members = stored(groups.join(large, "component").select(F.col("node").alias("set_id"), "component"), "jaccard")
-        needed = F.ceil(F.size("shingles") * PART / WHOLE).cast("int").alias("needed")
-        tokens = sets.join(members, "set_id").select("set_id", "component", needed, F.explode("shingles").alias("token"))
-        # One number for a token within its group; if two get the same, that only chains more sets.
-        tokens = tokens.select(F.xxhash64("component", "token").alias("token"), "set_id", "needed")
-        small = groups.join(large, "component", "left_anti").select("node", "component")
-        groups = small.union(_chained(tokens).select("node", "component"))
+    chained = rarest.select(F.col("set_id").alias("a"), F.min("set_id").over(token).alias("b"))
+    return connected_components(chained.where("a <> b").distinct())
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -303,7 +260,7 @@ def link_rows(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     few = chosen.count() <= BROADCAST_ROWS
     candidates = usable.join(F.broadcast(chosen) if few else chosen, "key", "left_semi")
     sets = stored(shingle_sets(candidates).dropDuplicates(["set_id"]), "jaccard")
-    links = connected_components(similar_sets(sets, _split_groups(sets, _groups(sets))))
+    links = connected_components(similar_sets(sets, _groups(sets)))
     members = links.withColumnRenamed("node", "set_id").join(first, "set_id")
     lowest = members.groupBy("component").agg(F.min(F.struct("first", "set_id")).alias("lowest"))
     found = first.join(members.join(lowest, "component").select("set_id", "lowest"), "set_id", "left")

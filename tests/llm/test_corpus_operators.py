@@ -66,6 +66,14 @@ def test_chained_texts_are_not_compared_as_one_group(spark, monkeypatch):
     assert all(r["count"] <= jaccard.BLOCK_ROWS for r in compared[0].groupBy("component").count().collect())
 
 
+def test_texts_that_share_parts_only_form_no_groups(spark):
+    """Made-up texts that each share a third with the next one: too few for a large group, and none similar."""
+    part = lambda kind, k: [f"{kind}{k}x{n}" for n in range(40)]
+    texts = [(" ".join(part("link", k) + part("own", k)[:30] + part("link", k + 1)),) for k in range(60)]
+    sets = jaccard.shingle_sets(spark.createDataFrame(texts, "text string"))
+    assert jaccard._groups(sets).count() == 0
+
+
 def test_jaccard_links_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.link_documents(docs).count() == 0
